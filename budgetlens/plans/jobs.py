@@ -15,7 +15,9 @@ from budgetlens.operators import error_codes, export, health, ingest, risk, slo,
 from budgetlens.plans.digest import fleet_digest as _fleet_digest
 from budgetlens.session import fresh_subdir
 from budgetlens.sources.messages import load_messages as _load_messages
-from budgetlens.sources.tables import read_metrics, read_table
+from budgetlens.sources.store import read_metrics_table
+from budgetlens.sources.tables import MONTH, read_metrics, read_table
+from budgetlens.streaming.ingest import dump_source, start_ingest_stream
 from budgetlens.streaming.publish import run_publish_stream
 
 # Example caller SQL for the ad hoc job: hours, mean error rate and mean
@@ -224,6 +226,17 @@ def stream_publish(spark, base_dir):
     return ingest.read_published(spark, out_dir)
 
 
+def stream_ingest(spark, base_dir):
+    """Load the topic dump with the checkpointed stream into a new table folder; returns the table."""
+    table_dir = fresh_subdir(spark, "stream-table")
+    landing = f"{base_dir.rstrip('/')}/{{metric_messages}}.parquet"
+    query = start_ingest_stream(dump_source(spark, landing), table_dir, fresh_subdir(spark, "ingest-checkpoint"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_metrics_table(spark, table_dir).drop(MONTH)
+
+
 def load_messages(spark, base_dir):
     return _load_messages(read_table(spark, base_dir, "metric_messages"))
 
