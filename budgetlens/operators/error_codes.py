@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetlens.sources.tables import in_window, minutes, resolve_as_of
+from budgetlens.sources.tables import minutes, trailing
 
 
 def top_errors(error_logs: DataFrame, limit: int = 10) -> DataFrame:
@@ -34,14 +34,10 @@ def error_code_distribution(error_logs: DataFrame, window_minutes: int = 30,
     before the service filter.  Lines without a code form one group.  The
     window total is a one-row aggregate cross-joined to the per-code rows.
     """
-    if as_of is None:
-        anchor = error_logs.select(F.max("record_time")).scalar()
-    else:
-        anchor = resolve_as_of(error_logs, as_of)
-    df = error_logs
+    window = trailing(error_logs, minutes(window_minutes), as_of, ts="record_time")
+    df = error_logs.where(window)
     if service is not None:
         df = df.where(F.col("service_name") == F.lit(service))
-    df = df.where(in_window(df, anchor - minutes(window_minutes), anchor, ts="record_time"))
     per_code = df.groupBy(F.col("error_codes").alias("error_code")).agg(
         F.sum("error_count").cast("long").alias("error_count")
     )

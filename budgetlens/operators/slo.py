@@ -22,7 +22,7 @@ from budgetlens.functions.columns import (
     to_long,
     total,
 )
-from budgetlens.sources.tables import hours, in_window, minutes, resolve_as_of
+from budgetlens.sources.tables import hours, in_window, minutes, resolve_as_of, trailing
 
 # Output columns of current_sli, in order.
 SLI_COLUMNS = [
@@ -183,8 +183,7 @@ def burn_window_columns(window_minutes: int, prefix: str = "") -> list[Column]:
 
 
 def _trailing(metrics: DataFrame, span: Column, as_of, service: str | None) -> DataFrame:
-    anchor = resolve_as_of(metrics, as_of)
-    df = metrics.where(in_window(metrics, anchor - span, anchor))
+    df = metrics.where(trailing(metrics, span, as_of))
     if service is not None:
         df = df.where(F.col(SERVICE) == F.lit(service))
     return df

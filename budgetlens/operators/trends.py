@@ -17,14 +17,13 @@ from budgetlens.functions.columns import (
     zero_if_null,
 )
 from budgetlens.operators.ordered import exact_percentiles
-from budgetlens.sources.tables import days, in_window, resolve_as_of
+from budgetlens.sources.tables import days, in_window, resolve_as_of, trailing, window_start
 
 QUANTILES = [0.5, 0.95, 0.99]
 
 
 def _trailing_days(metrics: DataFrame, n_days: int, as_of, service: str | None) -> DataFrame:
-    anchor = resolve_as_of(metrics, as_of)
-    df = metrics.where(in_window(metrics, anchor - days(n_days), anchor))
+    df = metrics.where(trailing(metrics, days(n_days), as_of))
     if service is not None:
         df = df.where(F.col(SERVICE) == F.lit(service))
     return df
@@ -187,10 +186,10 @@ def degrading_services(metrics: DataFrame, window_days: int = 7, threshold_perce
     as_of - N days).  Both periods come out of one scan and one grouped
     aggregate with conditional means; a service needs rows in both.
     """
-    anchor = resolve_as_of(metrics, as_of)
-    split = anchor - days(window_days)
-    df = metrics.where(in_window(metrics, anchor - days(2 * window_days), anchor))
-    recent = F.col(TS) >= split
+    start = window_start(metrics, days(2 * window_days), as_of)
+    end = None if as_of is None else resolve_as_of(metrics, as_of)
+    df = metrics.where(in_window(metrics, start, end))
+    recent = F.col(TS) >= start + days(window_days)
 
     aggs: list[Column] = [
         F.count_if(recent).alias("_n_recent"),

@@ -7,6 +7,8 @@ constrain it, so a trailing-window report reads only the months it needs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +39,54 @@ def read_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "transaction_metrics")
 
 
+def _latest_month(df: DataFrame) -> int | None:
+    """Newest ``yyyymm`` partition of a month-partitioned table, from its file listing."""
+    months = [int(m) for m in re.findall(rf"/{MONTH}=(\d+)/", "\n".join(df.inputFiles()))]
+    return max(months) if months else None
+
+
+def _newest_rows(df: DataFrame) -> DataFrame:
+    """The rows that can hold the latest timestamp: on a month-partitioned table,
+    only the newest month (the writer partitions by the month of the timestamp)."""
+    if MONTH in df.columns:
+        newest = _latest_month(df)
+        if newest is not None:
+            return df.where(F.col(MONTH) == F.lit(newest))
+    return df
+
+
 def latest_time(df: DataFrame, ts: str = TS) -> Column:
     """The table-wide latest timestamp as a scalar subquery.
 
     This is the default anchor of the trailing-window reports.  It is taken
-    over the whole input, before any service filter.
+    over the whole input, before any service filter; on a month-partitioned
+    table only the newest month is read.
+    """
+    source = _newest_rows(df) if ts == TS else df
+    return source.select(F.max(ts)).scalar()
+
+
+def window_start(df: DataFrame, span: Column, as_of=None, ts: str = TS) -> Column:
+    """Start of the trailing window ``[anchor - span, anchor]``.
+
+    With the default anchor this is one scalar subquery, ``max(ts) - span``,
+    so the comparison against it is pushed into the Parquet scan as is.
+    """
+    if as_of is None:
+        source = _newest_rows(df) if ts == TS else df
+        return source.select(F.max(ts) - span).scalar()
+    return resolve_as_of(df, as_of) - span
+
+
+def trailing(df: DataFrame, span: Column, as_of=None, ts: str = TS) -> Column:
+    """Row predicate for the trailing window that ends at ``as_of``.
+
+    With the default anchor (the table's latest time) every row is at or
+    before the anchor, so only the start bound is applied.
     """
-    return df.select(F.max(ts)).scalar()
+    start = window_start(df, span, as_of, ts)
+    end = None if as_of is None else resolve_as_of(df, as_of)
+    return in_window(df, start, end, ts)
 
 
 def month_of(ts: Column) -> Column:
