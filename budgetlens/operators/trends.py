@@ -92,14 +92,12 @@ def historical_stats(metrics: DataFrame) -> DataFrame:
     in one place.
     """
     base = _history_base(metrics)
-    er = exact_percentiles(metrics, SERVICE, num("error_rate"), QUANTILES,
-                           ["er_p50", "er_p95", "er_p99"])
-    rt = exact_percentiles(metrics, SERVICE, num("avg_response_time"), QUANTILES,
-                           ["rt_p50", "rt_p95", "rt_p99"])
-    out = (
-        base.join(er.withColumnRenamed(SERVICE, "service_name"), "service_name", "left")
-        .join(rt.withColumnRenamed(SERVICE, "service_name"), "service_name", "left")
+    pcts = exact_percentiles(
+        metrics, SERVICE,
+        {"er": num("error_rate"), "rt": num("avg_response_time")},
+        {"p50": 0.5, "p95": 0.95, "p99": 0.99},
     )
+    out = base.join(pcts.withColumnRenamed(SERVICE, "service_name"), "service_name", "left")
     return out.select(*HISTORY_COLUMNS)
 
 
