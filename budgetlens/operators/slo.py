@@ -305,3 +305,35 @@ def service_summary(metrics: DataFrame, budget_hours: int = 4, burn_minutes: int
         *eb,
         *br,
     )
+
+
+def product_rollup(metrics: DataFrame) -> DataFrame:
+    """Service-level figures rolled up per product (``sre_product``) for owners of many services.
+
+    Columns: sre_product, services (distinct names), hours (rows), total
+    requests and errors (truncated sums), error_rate (request-weighted:
+    errors over requests x 100, 0 without traffic), avg_error_rate
+    (unweighted mean of the hourly rates), unhealthy_hours (error budget
+    labelled UNHEALTHY) and breached_hours (budget or latency breached).
+    """
+    agg = metrics.groupBy("sre_product").agg(
+        F.count_distinct(SERVICE).alias("services"),
+        F.count(F.lit(1)).alias("hours"),
+        total("total_count").alias("_r"),
+        total("error_count").alias("_e"),
+        mean("error_rate").alias("avg_error_rate"),
+        F.count_if(F.col("eb_health") == "UNHEALTHY").alias("unhealthy_hours"),
+        F.count_if(F.col("eb_or_response_breached")).alias("breached_hours"),
+    )
+    return agg.select(
+        "sre_product",
+        "services",
+        "hours",
+        to_long("_r").alias("total_requests"),
+        to_long("_e").alias("total_errors"),
+        F.when(F.col("_r") > 0, F.col("_e") / F.col("_r") * F.lit(100.0)).otherwise(F.lit(0.0))
+        .alias("error_rate"),
+        "avg_error_rate",
+        "unhealthy_hours",
+        "breached_hours",
+    ).orderBy("sre_product")

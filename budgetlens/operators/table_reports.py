@@ -164,3 +164,48 @@ def high_budget_consumers(metrics: DataFrame, threshold: float = 80.0) -> DataFr
         .where(F.col("avg_consumed") > F.lit(threshold))
     )
 
+
+
+def late_points(metrics: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per service, hours loaded long after their event time, to size late-arrival damage.
+
+    The lag is ``ingestion_time - timestamp`` in hours.  Rows whose event
+    time failed to parse (1970-01-01) have no meaningful lag and are left
+    out.  A row is late when its lag exceeds ``late_hours``.  Columns:
+    service_name, rows (rows with a valid time), late_rows, late_share_percent,
+    max_lag_hours and mean_lag_hours (both over late rows; null without any).
+    """
+    valid = metrics.where(F.col(TS) > F.lit(0).cast("timestamp"))
+    lag = (F.unix_micros("ingestion_time") - F.unix_micros(TS)) / F.lit(3_600_000_000.0)
+    late = lag > F.lit(late_hours)
+    agg = valid.groupBy(F.col(SERVICE).alias("service_name")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max(F.when(late, lag)).alias("max_lag_hours"),
+        F.avg(F.when(late, lag)).alias("mean_lag_hours"),
+    )
+    return agg.select(
+        "service_name",
+        "rows",
+        "late_rows",
+        (F.col("late_rows") / F.col("rows") * F.lit(100.0)).alias("late_share_percent"),
+        "max_lag_hours",
+        "mean_lag_hours",
+    )
+
+
+def latest_points(metrics: DataFrame) -> DataFrame:
+    """The fact table keeping only the newest load of each service hour.
+
+    The point key is (transaction_name, application_id, transaction_id,
+    timestamp); of its copies the row with the latest ``ingestion_time``
+    is kept, and among copies loaded at the same time the one that is
+    greatest column by column.  The newest copy is found with a ``max`` over
+    a struct, which aggregates partially before the shuffle, so copies are
+    folded on each input partition first.
+    """
+    key = [SERVICE, "application_id", "transaction_id", TS]
+    rest = [c for c in metrics.columns if c not in key and c != "ingestion_time"]
+    newest = F.max(F.struct(F.col("ingestion_time"), *[F.col(c) for c in rest])).alias("_row")
+    kept = metrics.groupBy(*key).agg(newest)
+    return kept.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in metrics.columns])

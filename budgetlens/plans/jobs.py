@@ -73,6 +73,14 @@ def duplicate_points(spark, base_dir):
     return table_reports.duplicate_points(_metrics(spark, base_dir))
 
 
+def late_points(spark, base_dir):
+    return table_reports.late_points(_metrics(spark, base_dir))
+
+
+def latest_points(spark, base_dir):
+    return table_reports.latest_points(_metrics(spark, base_dir))
+
+
 # Objectives, budgets and burn
 def current_sli(spark, base_dir):
     return slo.current_sli(_metrics(spark, base_dir))
@@ -98,6 +106,10 @@ def service_summary(spark, base_dir):
     return slo.service_summary(_metrics(spark, base_dir))
 
 
+def product_rollup(spark, base_dir):
+    return slo.product_rollup(_metrics(spark, base_dir))
+
+
 # Health labels and rankings
 def aspirational_gap(spark, base_dir):
     return health.aspirational_gap(_metrics(spark, base_dir))
