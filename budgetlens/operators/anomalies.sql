@@ -38,7 +38,7 @@ z AS (
                 ELSE abs(m.avg_response_time - s.rt_mean) / s.rt_std END AS response_time_zscore
     FROM m JOIN s USING (transaction_name)
 )
-SELECT service_name, "timestamp",
+SELECT service_name, timezone('UTC', "timestamp") AS "timestamp",
        list_filter([CASE WHEN error_rate_zscore > 2.0 THEN 'error_rate' END,
                     CASE WHEN response_time_zscore > 2.0 THEN 'response_time' END], lambda x: x IS NOT NULL) AS anomaly_type,
        error_rate, error_rate_zscore, response_time, response_time_zscore

@@ -8,7 +8,8 @@ WITH k AS (
     FROM transaction_metrics
     GROUP BY transaction_name, application_id, transaction_id, "timestamp"
 )
-SELECT transaction_name, application_id, transaction_id, "timestamp", copies, load_times, first_loaded, last_loaded,
+SELECT transaction_name, application_id, transaction_id, timezone('UTC', "timestamp") AS "timestamp", copies, load_times,
+       timezone('UTC', first_loaded) AS first_loaded, timezone('UTC', last_loaded) AS last_loaded,
        variants = 1 AS identical
 FROM k WHERE copies >= 2
 ORDER BY transaction_name, application_id, transaction_id, "timestamp"

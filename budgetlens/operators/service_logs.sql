@@ -1,5 +1,5 @@
 SELECT transaction_name AS service_name,
-       "timestamp" AS record_time,
+       timezone('UTC', "timestamp") AS record_time,
        total_count, error_count, error_rate,
        avg_response_time AS response_time_avg,
        percentile_50 AS response_time_p50,
