@@ -51,17 +51,6 @@ def to_long(c: str | Column) -> Column:
     return F.when(F.isnan(x) | (F.abs(x) == float("inf")), None).otherwise(x).try_cast("long")
 
 
-def rep(c: str, when: Column | None = None) -> Column:
-    """Representative value: ``c`` in the earliest row by timestamp, ties by smallest ``c``.
-
-    With ``when`` only rows satisfying it take part (null if none does).
-    """
-    order = F.struct(F.col(TS), F.col(c))
-    if when is not None:
-        order = F.when(when, order)
-    return F.min_by(F.col(c), order)
-
-
 def burn_rate(error_rate: str = "error_rate", target: str = "short_target_slo") -> Column:
     """Aggregate burn rate: mean error rate over the largest target, times 100.
 

@@ -1,8 +1,10 @@
 """Health-label reports and service rankings.
 
-Labels compare exactly and case-sensitively.  ``rep`` picks a label from the
-service's earliest row; the ranking reports end in ``orderBy(...).limit(n)``,
-which Spark plans as a per-partition top-k followed by one small merge.
+Labels compare exactly and case-sensitively.  A representative label is the
+service's value in its earliest row (``operators.representative``, joined to
+the hash-aggregated numbers); the ranking reports end in
+``orderBy(...).limit(n)``, which Spark plans as a per-partition top-k
+followed by one small merge.
 """
 
 from __future__ import annotations
@@ -20,11 +22,11 @@ from budgetlens.functions.columns import (
     burn_rate,
     mean,
     num,
-    rep,
     to_long,
     total,
     zero_if_null,
 )
+from budgetlens.operators.representative import with_representatives
 
 
 def _by_service(df: DataFrame, *aggs: Column) -> DataFrame:
@@ -44,28 +46,32 @@ def aspirational_gap(metrics: DataFrame) -> DataFrame:
     gap = ((F.col("eb_health") == HEALTHY) & (F.col("aspirational_eb_health") == UNHEALTHY)) | (
         (F.col("response_health") == HEALTHY) & (F.col("aspirational_response_health") == UNHEALTHY)
     )
-    return _by_service(
-        metrics.where(gap),
-        rep("eb_health").alias("eb_health"),
-        rep("aspirational_eb_health").alias("aspirational_eb_health"),
-        rep("response_health").alias("response_health"),
-        rep("aspirational_response_health").alias("aspirational_response_health"),
+    rows = metrics.where(gap)
+    labels = ["eb_health", "aspirational_eb_health", "response_health", "aspirational_response_health"]
+    agg = _by_service(
+        rows,
         zero_if_null(mean("eb_actual_consumed_percent")).alias("std_eb_consumed"),
         zero_if_null(mean("aspirational_eb_actual_consumed_percent")).alias("asp_eb_consumed"),
         zero_if_null(burn_rate()).alias("avg_burn_rate"),
     )
+    return with_representatives(agg, rows, labels).select(
+        "service_name", *labels, "std_eb_consumed", "asp_eb_consumed", "avg_burn_rate"
+    )
 
 
 def timeliness_issues(metrics: DataFrame) -> DataFrame:
     """Services with hours that missed the timeliness objective, aggregated over those hours."""
-    return _by_service(
-        metrics.where(F.col("timeliness_health") == UNHEALTHY),
-        rep("timeliness_health").alias("timeliness_health"),
-        rep("response_health").alias("response_health"),
+    rows = metrics.where(F.col("timeliness_health") == UNHEALTHY)
+    agg = _by_service(
+        rows,
         zero_if_null(mean("timeliness_consumed_percent")).alias("avg_timeliness_consumed"),
         zero_if_null(mean("percentile_95")).alias("avg_p95"),
         zero_if_null(mean("error_rate")).alias("avg_error_rate"),
     )
+    return with_representatives(agg, rows, ["timeliness_health", "response_health"]).select(
+        "service_name", "timeliness_health", "response_health", "avg_timeliness_consumed", "avg_p95",
+        "avg_error_rate",
+    )
 
 
 def breach_vs_error(metrics: DataFrame, service: str | None = None) -> DataFrame:
@@ -98,19 +104,23 @@ def breach_vs_error(metrics: DataFrame, service: str | None = None) -> DataFrame
 def budget_exhausted(metrics: DataFrame) -> DataFrame:
     """Services with hours over their error budget, aggregated over those hours, highest burn first."""
     over = (num("eb_actual_consumed_percent") >= 100) | (F.col("eb_left_count") < 0)
+    rows = metrics.where(over)
     agg = _by_service(
-        metrics.where(over),
+        rows,
         zero_if_null(mean("eb_actual_consumed_percent")).alias("eb_actual_consumed_percent"),
         F.coalesce(to_long(mean("eb_left_count")), F.lit(0).cast("long")).alias("eb_left_count"),
         zero_if_null(mean("aspirational_eb_actual_consumed_percent")).alias(
             "aspirational_eb_actual_consumed_percent"
         ),
         zero_if_null(burn_rate()).alias("burn_rate"),
-        rep("eb_health").alias("eb_health"),
         zero_if_null(mean("error_rate")).alias("avg_error_rate"),
         F.coalesce(to_long(total("total_count")), F.lit(0).cast("long")).alias("total_requests"),
     )
-    return agg.orderBy(F.desc("burn_rate"), F.asc("service_name"))
+    return with_representatives(agg, rows, ["eb_health"]).select(
+        "service_name", "eb_actual_consumed_percent", "eb_left_count",
+        "aspirational_eb_actual_consumed_percent", "burn_rate", "eb_health", "avg_error_rate",
+        "total_requests",
+    ).orderBy(F.desc("burn_rate"), F.asc("service_name"))
 
 
 def _healthy_dimensions() -> Column:
@@ -122,10 +132,10 @@ def composite_health(metrics: DataFrame) -> DataFrame:
     agg = _by_service(
         metrics,
         _healthy_dimensions().alias("healthy_dimensions"),
-        *[rep(f"{d}_health").alias(f"{d}_health") for d in DIMENSIONS],
         zero_if_null(burn_rate()).alias("avg_burn_rate"),
     )
-    return agg.select(
+    labels = [f"{d}_health" for d in DIMENSIONS]
+    return with_representatives(agg, metrics, labels).select(
         "service_name",
         "healthy_dimensions",
         (F.col("healthy_dimensions") / F.lit(5.0) * F.lit(100.0)).alias("health_score"),
@@ -146,12 +156,12 @@ def severity_heatmap(metrics: DataFrame) -> DataFrame:
         metrics,
         red.alias("red_count"),
         green.alias("green_count"),
-        rep("response_severity").alias("response_severity"),
-        rep("eb_severity").alias("eb_severity"),
-        rep("timeliness_severity").alias("timeliness_severity"),
         zero_if_null(burn_rate()).alias("avg_burn_rate"),
     )
-    return agg.orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
+    labels = ["response_severity", "eb_severity", "timeliness_severity"]
+    return with_representatives(agg, metrics, labels).select(
+        "service_name", "red_count", "green_count", *labels, "avg_burn_rate"
+    ).orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
 
 
 def governance_status(metrics: DataFrame) -> DataFrame:
@@ -159,13 +169,10 @@ def governance_status(metrics: DataFrame) -> DataFrame:
 
     The latency label is the string maximum ('WARNING' > 'UNHEALTHY' > 'HEALTHY' > '').
     """
-    agg = _by_service(
-        metrics,
-        zero_if_null(burn_rate()).alias("avg_burn_rate"),
-        rep("eb_health").alias("eb_health"),
-        F.max("response_health").alias("response_health"),
-    )
-    return agg.orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
+    agg = _by_service(metrics, zero_if_null(burn_rate()).alias("avg_burn_rate"))
+    return with_representatives(agg, metrics, ["eb_health"], greatest=["response_health"]).select(
+        "service_name", "avg_burn_rate", "eb_health", "response_health"
+    ).orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
 
 
 def top_by_burn_rate(metrics: DataFrame, limit: int = 10) -> DataFrame:
@@ -176,13 +183,11 @@ def top_by_burn_rate(metrics: DataFrame, limit: int = 10) -> DataFrame:
         zero_if_null(mean("eb_actual_consumed_percent")).alias("avg_eb_consumed"),
         zero_if_null(mean("eb_left_percent")).alias("avg_eb_left"),
         zero_if_null(mean("error_rate")).alias("avg_error_rate"),
-        rep("eb_health").alias("eb_health"),
-    )
-    return (
-        agg.where(F.col("avg_burn_rate") > 0)
-        .orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
-        .limit(limit)
     )
+    top = agg.where(F.col("avg_burn_rate") > 0).orderBy(F.desc("avg_burn_rate"), F.asc("service_name")).limit(limit)
+    return with_representatives(top, metrics, ["eb_health"]).select(
+        "service_name", "avg_burn_rate", "avg_eb_consumed", "avg_eb_left", "avg_error_rate", "eb_health"
+    ).orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
 
 
 def top_by_volume(metrics: DataFrame, limit: int = 10) -> DataFrame:

@@ -1,0 +1,51 @@
+"""Representative labels with hash aggregation.
+
+A service's representative value of a column is its value in the earliest
+row by timestamp, ties going to the smallest value.  Written directly as
+``min_by(c, struct(timestamp, c))``, the aggregation buffer holds a string,
+and Spark then plans the whole aggregate sort-based.  Here the labels go
+into the grouping key instead: level one groups by (service, labels...) and
+keeps the earliest timestamp of each combination.  It is a hash aggregate
+whose partial step folds rows on each input partition, so even a service
+holding a third of the table contributes a handful of rows per partition.
+Level two picks, per service, the combination with the earliest time
+(smallest label on ties).  It runs over that small table only.  The reports
+join the result to their numeric aggregates on the service name.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from budgetlens.functions.columns import SERVICE, TS
+
+
+def representatives(df: DataFrame, columns: list[str], greatest: list[str] | None = None,
+                    key: str = SERVICE, out: str = "service_name",
+                    names: dict[str, str] | None = None) -> DataFrame:
+    """Per key, the representative value of each of ``columns``.
+
+    ``greatest`` lists further columns whose largest value per key is
+    wanted (string maximum).  ``names`` renames output columns.  Returns
+    (``out``, one column per entry of ``columns`` and ``greatest``).
+    """
+    greatest = greatest or []
+    names = names or {}
+    grouped = list(dict.fromkeys(columns + greatest))
+    first = df.groupBy(F.col(key).alias(out), *[F.col(c) for c in grouped]).agg(
+        F.min(TS).alias("_first")
+    )
+    picks: list[Column] = [
+        F.min_by(F.col(c), F.struct(F.col("_first"), F.col(c))).alias(names.get(c, c)) for c in columns
+    ]
+    picks += [F.max(F.col(c)).alias(names.get(c, c)) for c in greatest if c not in columns]
+    return first.groupBy(out).agg(*picks)
+
+
+def with_representatives(aggregated: DataFrame, source: DataFrame, columns: list[str],
+                         greatest: list[str] | None = None, names: dict[str, str] | None = None,
+                         key: str = SERVICE, out: str = "service_name") -> DataFrame:
+    """``aggregated`` (one row per ``out``) joined with the representatives computed from ``source``."""
+    reps = representatives(source, columns, greatest, key=key, out=out, names=names)
+    return aggregated.join(reps, out, "inner")

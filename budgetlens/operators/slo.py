@@ -18,10 +18,10 @@ from budgetlens.functions.columns import (
     mean,
     num,
     reasons,
-    rep,
     to_long,
     total,
 )
+from budgetlens.operators.representative import representatives
 from budgetlens.sources.tables import hours, in_window, minutes, resolve_as_of, trailing
 
 # Output columns of current_sli, in order.
@@ -123,7 +123,7 @@ def slo_violations(metrics: DataFrame) -> DataFrame:
 
 
 def budget_aggregates(rows: Column | None = None, prefix: str = "") -> list[Column]:
-    """Sums and representative target over a window; ``rows`` limits the rows used."""
+    """Row count and sums over a window; ``rows`` limits the rows used."""
     def only(c: str) -> Column:
         return F.col(c) if rows is None else F.when(rows, F.col(c))
 
@@ -132,10 +132,14 @@ def budget_aggregates(rows: Column | None = None, prefix: str = "") -> list[Colu
         n.alias(f"{prefix}_rows"),
         F.sum(only("total_count")).alias(f"{prefix}_R"),
         F.sum(only("error_count")).alias(f"{prefix}_E"),
-        rep("short_target_slo", rows).alias(f"{prefix}_target"),
     ]
 
 
+def window_targets(window_rows: DataFrame, prefix: str) -> DataFrame:
+    """(service_name, ``<prefix>_target``): the representative error target over the window's rows."""
+    return representatives(window_rows, ["short_target_slo"], names={"short_target_slo": f"{prefix}_target"})
+
+
 def error_budget_columns(window_hours: int, prefix: str = "") -> list[Column]:
     """error_budget's output columns from ``budget_aggregates(prefix=...)``; null without rows."""
     present = F.col(f"{prefix}_rows") > 0
@@ -199,6 +203,7 @@ def error_budget(metrics: DataFrame, window_hours: int = 4, service: str | None
     """
     df = _trailing(metrics, hours(window_hours), as_of, service)
     agg = df.groupBy(F.col(SERVICE).alias("service_name")).agg(*budget_aggregates(prefix="w"))
+    agg = agg.join(window_targets(df, "w"), "service_name")
     return agg.select("service_name", *error_budget_columns(window_hours, "w"))
 
 
@@ -211,6 +216,7 @@ def burn_rate_window(metrics: DataFrame, window_minutes: int = 30, service: str
     """
     df = _trailing(metrics, minutes(window_minutes), as_of, service)
     agg = df.groupBy(F.col(SERVICE).alias("service_name")).agg(*budget_aggregates(prefix="w"))
+    agg = agg.join(window_targets(df, "w"), "service_name")
     return agg.select("service_name", *burn_window_columns(window_minutes, "w"))
 
 
@@ -264,9 +270,10 @@ def service_summary(metrics: DataFrame, budget_hours: int = 4, burn_minutes: int
                     as_of=None) -> DataFrame:
     """One flat record per service: indicators, targets, compliance, budget and burn.
 
-    The all-history indicators, the trailing error budget and the trailing
-    burn rate come out of a single grouped aggregate with conditional
-    aggregates, so the table is scanned and shuffled once.  ``eb_`` columns
+    The all-history indicators and the window sums of the trailing error
+    budget and burn rate come out of a single grouped aggregate with
+    conditional aggregates; the two windows' representative targets are read
+    from the (pruned) window rows only.  ``eb_`` columns
     are null for a service with no row in the budget window, ``br_`` columns
     for one with no row in the burn window.
     """
@@ -278,6 +285,9 @@ def service_summary(metrics: DataFrame, budget_hours: int = 4, burn_minutes: int
         *budget_aggregates(in_budget, "eb"),
         *budget_aggregates(in_burn, "br"),
     )
+    agg = agg.join(window_targets(metrics.where(in_budget), "eb"), "service_name", "left").join(
+        window_targets(metrics.where(in_burn), "br"), "service_name", "left"
+    )
     sli = sli_finish(agg)
     eb = [c.alias(f"eb_{name}") for c, name in zip(
         error_budget_columns(budget_hours, "eb"),

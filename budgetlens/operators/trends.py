@@ -11,12 +11,12 @@ from budgetlens.functions.columns import (
     mean,
     num,
     percent_change,
-    rep,
     to_long,
     total,
     zero_if_null,
 )
 from budgetlens.operators.ordered import exact_percentiles
+from budgetlens.operators.representative import representatives
 from budgetlens.sources.tables import days, in_window, resolve_as_of, trailing, window_start
 
 QUANTILES = [0.5, 0.95, 0.99]
@@ -146,8 +146,12 @@ def compare_services(metrics: DataFrame, watchlists: DataFrame) -> DataFrame:
         mean("avg_response_time").alias("avg_response_time"),
         to_long(total("total_count")).alias("total_requests"),
         to_long(total("error_count")).alias("total_errors"),
-        rep("short_target_slo").alias("error_rate_target"),
-        rep("response_slo").alias("response_time_target"),
+    ).join(
+        representatives(
+            wanted, ["short_target_slo", "response_slo"], out=SERVICE,
+            names={"short_target_slo": "error_rate_target", "response_slo": "response_time_target"},
+        ),
+        SERVICE,
     )
     return (
         watchlists.join(stats, on=watchlists["transaction_name"] == stats[SERVICE], how="inner")
