@@ -22,7 +22,7 @@ from budgetlens.functions.columns import (
     total,
 )
 from budgetlens.operators.representative import representatives
-from budgetlens.sources.tables import hours, in_window, minutes, resolve_as_of, trailing
+from budgetlens.sources.tables import hours, minutes, trailing
 
 # Output columns of current_sli, in order.
 SLI_COLUMNS = [
@@ -141,7 +141,10 @@ def window_targets(window_rows: DataFrame, prefix: str) -> DataFrame:
 
 
 def error_budget_columns(window_hours: int, prefix: str = "") -> list[Column]:
-    """error_budget's output columns from ``budget_aggregates(prefix=...)``; null without rows."""
+    """error_budget's output columns from ``budget_aggregates`` and ``window_targets`` (same prefix).
+
+    All are null for a service without rows in the window.
+    """
     present = F.col(f"{prefix}_rows") > 0
     R, E, target = F.col(f"{prefix}_R"), F.col(f"{prefix}_E"), F.col(f"{prefix}_target")
     budget = target / F.lit(100.0) * R
@@ -163,7 +166,7 @@ def error_budget_columns(window_hours: int, prefix: str = "") -> list[Column]:
 
 
 def burn_window_columns(window_minutes: int, prefix: str = "") -> list[Column]:
-    """burn_rate_window's output columns from ``budget_aggregates(prefix=...)``."""
+    """burn_rate_window's output columns from ``budget_aggregates`` and ``window_targets`` (same prefix)."""
     present = F.col(f"{prefix}_rows") > 0
     R, E, target = F.col(f"{prefix}_R"), F.col(f"{prefix}_E"), F.col(f"{prefix}_target")
     actual = F.when(R != 0, E / R * F.lit(100.0)).otherwise(F.lit(0.0))
@@ -277,9 +280,8 @@ def service_summary(metrics: DataFrame, budget_hours: int = 4, burn_minutes: int
     are null for a service with no row in the budget window, ``br_`` columns
     for one with no row in the burn window.
     """
-    anchor = resolve_as_of(metrics, as_of)
-    in_budget = in_window(metrics, anchor - hours(budget_hours), anchor)
-    in_burn = in_window(metrics, anchor - minutes(burn_minutes), anchor)
+    in_budget = trailing(metrics, hours(budget_hours), as_of)
+    in_burn = trailing(metrics, minutes(burn_minutes), as_of)
     agg = metrics.groupBy(F.col(SERVICE).alias("service_name")).agg(
         *sli_aggregates(),
         *budget_aggregates(in_budget, "eb"),
