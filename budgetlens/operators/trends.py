@@ -55,8 +55,9 @@ def volume_summary(metrics: DataFrame, window_days: int = 7, service: str | None
     )
 
 
-def _history_base(metrics: DataFrame) -> DataFrame:
-    return metrics.groupBy(F.col(SERVICE).alias("service_name")).agg(
+def _history_aggregates() -> list[Column]:
+    """Per-service count, time span, moments and extremes of the history profile."""
+    return [
         F.count(F.lit(1)).alias("data_points"),
         F.min(TS).alias("first_time"),
         F.max(TS).alias("last_time"),
@@ -72,7 +73,11 @@ def _history_base(metrics: DataFrame) -> DataFrame:
         mean("total_count").alias("avg_requests_per_period"),
         to_long(F.max(num("total_count"))).alias("peak_requests"),
         to_long(F.min(num("total_count"))).alias("min_requests"),
-    )
+    ]
+
+
+def _history_base(metrics: DataFrame) -> DataFrame:
+    return metrics.groupBy(F.col(SERVICE).alias("service_name")).agg(*_history_aggregates())
 
 
 HISTORY_COLUMNS = [
@@ -106,15 +111,15 @@ def historical_stats_approx(metrics: DataFrame, accuracy: int = 10000) -> DataFr
 
     Each percentile is one of the service's own values whose rank is within
     about n / ``accuracy`` of the exact rank; the per-service sketch has a
-    fixed size, so very long histories need no more memory.
+    fixed size, so very long histories need no more memory.  Sketches and
+    moments come out of the same aggregate, in one scan.
     """
     pct = F.array(*[F.lit(q) for q in QUANTILES])
-    base = metrics.groupBy(F.col(SERVICE).alias("service_name")).agg(
+    out = metrics.groupBy(F.col(SERVICE).alias("service_name")).agg(
+        *_history_aggregates(),
         F.percentile_approx(num("error_rate"), pct, accuracy).alias("_er"),
         F.percentile_approx(num("avg_response_time"), pct, accuracy).alias("_rt"),
     )
-    exact_part = _history_base(metrics)
-    out = exact_part.join(base, "service_name")
     for prefix in ("er", "rt"):
         for i, q in enumerate(("p50", "p95", "p99")):
             out = out.withColumn(f"{prefix}_{q}", F.col(f"_{prefix}")[i])
