@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from budgetlens.llm.benchmark_overlap import with_benchmark_matches
+from budgetlens.llm.near_copies import near_copies
 from budgetlens.llm.repeated_spans import remove_repeated_spans
 from budgetlens.llm.shards import stratified_shards
 from budgetlens.sources.tables import read_table
@@ -19,3 +21,21 @@ def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that an earlier document holds, as digests."""
     cut = remove_repeated_spans(read_table(spark, base_dir, "documents"), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the words and items of the benchmark that it repeats, ten words or more at a time."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = with_benchmark_matches(docs, read_table(spark, base_dir, "benchmark"), window=10)
+    ids = F.array_join(F.array_sort(F.col("matched_items").cast("array<string>")), ",")
+    hit = F.aggregate("matched_words", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return found.select(
+        "doc_id", F.col("word_count").alias("n_words"), hit.alias("n_hit"),
+        F.size("matched_items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the smallest doc_id among its near-copies, 80 % or more alike in shingles of five words."""
+    return near_copies(read_table(spark, base_dir, "documents"), similarity=0.8, size=5)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from budgetlens.session import fresh_subdir
 
@@ -16,3 +20,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = fresh_subdir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def add_columns(df: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """Append the columns of the DDL string ``columns``, which ``compute`` derives from each Arrow batch.
+
+    Columns of ``df`` with the same names are replaced; ``compute`` still sees them.
+    """
+    new = StructType.fromDDL(columns)
+    kept = [f for f in df.schema.fields if f.name not in new.names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            old = [batch.column(f.name) for f in kept]
+            yield pa.RecordBatch.from_arrays([*old, *compute(batch)], [*(f.name for f in kept), *new.names])
+
+    return df.mapInArrow(run, StructType([*kept, *new.fields]))
