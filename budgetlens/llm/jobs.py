@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetlens.llm.benchmark_overlap import with_benchmark_matches
+from budgetlens.llm.byte_pairs import with_token_ids
+from budgetlens.llm.languages import fit_language_filters, with_language
 from budgetlens.llm.near_copies import near_copies
 from budgetlens.llm.repeated_spans import remove_repeated_spans
 from budgetlens.llm.shards import stratified_shards
 from budgetlens.sources.tables import read_table
 
 
+def held_out(doc_id: str, parts: int) -> Column:
+    """Whether a document is kept from learning: one part of ``parts``, by a checksum of its id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == 2
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eight shards of equal row counts, each with the corpus's mixture of sources."""
     return stratified_shards(read_table(spark, base_dir, "documents"), shards=8)
@@ -39,3 +48,20 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the smallest doc_id among its near-copies, 80 % or more alike in shingles of five words."""
     return near_copies(read_table(spark, base_dir, "documents"), similarity=0.8, size=5)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, base_dir, "documents").withColumn("held_out", held_out("doc_id", 4))
+    found = with_language(docs.select("doc_id", "text", "held_out"), fit_language_filters(docs.where("not held_out")))
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = with_token_ids(read_table(spark, base_dir, "documents").select("doc_id", "text"), file, decode=True)
+    return tokens.select(
+        "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

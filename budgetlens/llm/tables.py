@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from budgetlens.session import fresh_subdir
 
+#: Rows handed on at once, so that results much larger than their texts stay small in memory.
+ROWS = 1024
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder that all executors share, and read it back.
@@ -31,7 +34,7 @@ def add_columns(df: DataFrame, columns: str, compute: Callable[[pa.RecordBatch],
     kept = [f for f in df.schema.fields if f.name not in new.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             old = [batch.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*old, *compute(batch)], [*(f.name for f in kept), *new.names])
 
