@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from budgetlens.llm.benchmark_overlap import with_benchmark_matches
 from budgetlens.llm.byte_pairs import with_token_ids
+from budgetlens.llm.language_model import fit_language_model, score_texts
 from budgetlens.llm.languages import fit_language_filters, with_language
 from budgetlens.llm.near_copies import near_copies
+from budgetlens.llm.neighbours import nearest_neighbours
 from budgetlens.llm.repeated_spans import remove_repeated_spans
 from budgetlens.llm.shards import stratified_shards
 from budgetlens.sources.tables import read_table
@@ -65,3 +67,18 @@ def token_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
         "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model learned from six sevenths of them."""
+    docs = read_table(spark, base_dir, "documents")
+    model = fit_language_model(docs.where(~held_out("doc_id", 7)))
+    return score_texts(docs, model).select(
+        "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity",
+    )
