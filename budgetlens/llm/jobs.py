@@ -13,6 +13,7 @@ from budgetlens.llm.language_model import fit_language_model, score_texts
 from budgetlens.llm.languages import fit_language_filters, with_language
 from budgetlens.llm.near_copies import near_copies
 from budgetlens.llm.neighbours import nearest_neighbours
+from budgetlens.llm.personal_data import KINDS, with_personal_data
 from budgetlens.llm.repeated_spans import remove_repeated_spans
 from budgetlens.llm.shards import stratified_shards
 from budgetlens.sources.tables import read_table
@@ -82,3 +83,11 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity",
     )
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    found = with_personal_data(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("all_spans").alias("spans"))
