@@ -11,6 +11,7 @@ from budgetlens.llm.benchmark_overlap import with_benchmark_matches
 from budgetlens.llm.byte_pairs import with_token_ids
 from budgetlens.llm.language_model import fit_language_model, score_texts
 from budgetlens.llm.languages import fit_language_filters, with_language
+from budgetlens.llm.main_text import with_main_text
 from budgetlens.llm.near_copies import near_copies
 from budgetlens.llm.neighbours import nearest_neighbours
 from budgetlens.llm.personal_data import KINDS, with_personal_data
@@ -91,3 +92,9 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("all_spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = with_main_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
