@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.sources.tables import minutes, trailing
@@ -58,3 +58,42 @@ def error_details(error_logs: DataFrame, error_code: str = "500", limit: int = 5
         .orderBy(F.desc("record_time"), F.asc("service_name"), F.asc_nulls_last("error_details"))
         .limit(limit)
     )
+
+
+def signature(details: Column) -> Column:
+    """The first line of a message with every word that holds a digit replaced by ``#``."""
+    first_line = F.substring_index(details, "\n", 1)
+    return F.regexp_replace(first_line, "(?<![A-Za-z0-9])[A-Za-z]*[0-9][A-Za-z0-9]*", "#")
+
+
+def error_signatures(logs: DataFrame) -> DataFrame:
+    """Log lines grouped by message signature, most errors first.
+
+    Messages that differ only in numbers and ids recur for the same reason.
+    Lines without details form one group with a null signature.  Lines are
+    summed by signature, service and code first, so that a frequent message
+    reaches later steps as a few rows.
+    """
+    sums = logs.groupBy(signature(F.col("error_details")).alias("signature"), "service_name", "error_codes").agg(
+        F.sum("error_count").alias("errors"),
+        F.count(F.lit(1)).alias("lines"),
+        F.min("record_time").alias("first_seen"),
+        F.max("record_time").alias("last_seen"),
+    )
+    codes = sums.where("error_codes is not null").groupBy("signature", "error_codes").agg(F.sum("errors").alias("errors"))
+    top = codes.groupBy(F.col("signature").alias("_signature")).agg(
+        F.min(F.struct(-F.col("errors"), "error_codes")).alias("_top")
+    )
+    groups = sums.groupBy("signature").agg(
+        F.sum("errors").alias("errors"),
+        F.sum("lines").alias("lines"),
+        F.count_distinct("service_name").alias("services"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    return (
+        groups.join(top, F.col("signature").eqNullSafe(F.col("_signature")), "left")
+        .select("signature", "errors", "lines", "services", F.col("_top.error_codes").alias("top_error_code"),
+                "first_seen", "last_seen")
+        .orderBy(F.desc("errors"), "signature")
+    )

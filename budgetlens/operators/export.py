@@ -22,11 +22,11 @@ def report_json(report: DataFrame) -> DataFrame:
     """One ``json`` column per report row.
 
     Every column appears under its own name; nulls are explicit, timestamps
-    are ISO-8601 text in the session zone (UTC), numbers stay numbers with
+    are ISO-8601 text in UTC, numbers stay numbers with
     NaN and infinities written as null, arrays and structs nest.
     """
     fields = [_finite(F.col(f.name), f.dataType).alias(f.name) for f in report.schema.fields]
-    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     return report.select(F.to_json(F.struct(*fields), options).alias("json"))
 
 

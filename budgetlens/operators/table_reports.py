@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from budgetlens.functions.columns import SERVICE, TS, mean, num
 from budgetlens.operators.representative import representatives
-from budgetlens.sources.tables import in_window
+from budgetlens.sources.tables import in_utc, in_window
 
 # Older report names of the fact columns, as (new column, old name).
 LEGACY_NAMES = [
@@ -61,7 +61,7 @@ def quality_profile(metrics: DataFrame) -> DataFrame:
         return F.col(c).isNull() | F.isnan(F.col(c))
 
     per_day = metrics.groupBy(
-        F.col(SERVICE).alias("svc"), F.to_date(F.col(TS)).alias("day")
+        F.col(SERVICE).alias("svc"), F.to_date(in_utc(F.col(TS))).alias("day")
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(missing("error_rate")).alias("null_error_rate"),
@@ -203,12 +203,13 @@ def latest_points(metrics: DataFrame) -> DataFrame:
     The point key is (transaction_name, application_id, transaction_id,
     timestamp); of its copies the row with the latest ``ingestion_time``
     is kept, and among copies loaded at the same time the one that is
-    greatest column by column.  The newest copy is found with a ``max`` over
-    a struct, which aggregates partially before the shuffle, so copies are
-    folded on each input partition first.
+    greatest column by column.  Few hours have copies.  They are found from
+    the key columns alone, and only their rows are aggregated.
     """
     key = [SERVICE, "application_id", "transaction_id", TS]
+    copied = metrics.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(*key)
     rest = [c for c in metrics.columns if c not in key and c != "ingestion_time"]
     newest = F.max(F.struct(F.col("ingestion_time"), *[F.col(c) for c in rest])).alias("_row")
-    kept = metrics.groupBy(*key).agg(newest)
-    return kept.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in metrics.columns])
+    kept = metrics.join(copied, key, "left_semi").groupBy(*key).agg(newest)
+    kept = kept.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in metrics.columns])
+    return metrics.join(copied, key, "left_anti").select(*metrics.columns).union(kept)

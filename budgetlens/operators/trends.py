@@ -17,7 +17,7 @@ from budgetlens.functions.columns import (
 )
 from budgetlens.operators.ordered import exact_percentiles
 from budgetlens.operators.representative import representatives
-from budgetlens.sources.tables import days, in_window, resolve_as_of, trailing, window_start
+from budgetlens.sources.tables import days, in_utc, in_window, resolve_as_of, trailing, window_start
 
 QUANTILES = [0.5, 0.95, 0.99]
 
@@ -129,7 +129,7 @@ def historical_stats_approx(metrics: DataFrame, accuracy: int = 10000) -> DataFr
 def hourly_patterns(metrics: DataFrame) -> DataFrame:
     """Per-service profile by UTC hour of day; hours without rows are absent."""
     return metrics.groupBy(
-        F.col(SERVICE).alias("service_name"), F.hour(TS).cast("int").alias("hour")
+        F.col(SERVICE).alias("service_name"), F.hour(in_utc(F.col(TS))).cast("int").alias("hour")
     ).agg(
         mean("error_rate").alias("avg_error_rate"),
         mean("avg_response_time").alias("avg_response_time"),
@@ -236,22 +236,28 @@ def degrading_services(metrics: DataFrame, window_days: int = 7, threshold_perce
     )
 
 
+#: Parts into which each service's rows are dealt where per-service values are joined to them.
+_SALTS = 16
+
+
 def anomalies(metrics: DataFrame, threshold_std: float = 2.0) -> DataFrame:
     """Hours whose error rate or latency is more than ``threshold_std`` deviations from the mean.
 
     Mean and sample deviation are per service over all history (the row
     itself included).  They come from a grouped aggregate joined back to the
-    rows; adaptive execution broadcasts the per-service table when it is
-    small and otherwise splits a skewed service's rows across tasks.
+    rows.  Rows are dealt into ``_SALTS`` parts by their time and every part
+    gets a copy of the service's statistics, so a service with most of the
+    rows is joined by several tasks.
     """
     stats = metrics.groupBy(SERVICE).agg(
         mean("error_rate").alias("_er_mean"),
         F.stddev_samp(num("error_rate")).alias("_er_std"),
         mean("avg_response_time").alias("_rt_mean"),
         F.stddev_samp(num("avg_response_time")).alias("_rt_std"),
-    )
+    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     rows = metrics.select(SERVICE, TS, num("error_rate").alias("error_rate"),
-                          num("avg_response_time").alias("response_time"))
+                          num("avg_response_time").alias("response_time"),
+                          F.pmod(F.hash(TS), F.lit(_SALTS)).alias("_salt"))
 
     def z(value: str, m: str, s: str) -> Column:
         v = F.col(value)
@@ -261,7 +267,7 @@ def anomalies(metrics: DataFrame, threshold_std: float = 2.0) -> DataFrame:
             .otherwise(F.abs(v - F.col(m)) / F.col(s))
         )
 
-    scored = rows.join(stats, SERVICE).select(
+    scored = rows.join(stats, [SERVICE, "_salt"]).select(
         F.col(SERVICE).alias("service_name"),
         TS,
         "error_rate",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from budgetlens.operators import error_codes, export, health, ingest, risk, slo, table_reports, trends
+from budgetlens.operators import error_codes, export, forecast, health, ingest, risk, slo, table_reports, trends
 from budgetlens.plans.digest import fleet_digest as _fleet_digest
 from budgetlens.session import fresh_subdir
 from budgetlens.sources.messages import load_messages as _load_messages
@@ -221,11 +221,23 @@ def error_details(spark, base_dir):
     return error_codes.error_details(read_table(spark, base_dir, "error_logs"))
 
 
+def error_signatures(spark, base_dir):
+    return error_codes.error_signatures(read_table(spark, base_dir, "error_logs"))
+
+
+def budget_forecast(spark, base_dir):
+    return forecast.budget_forecast(_metrics(spark, base_dir))
+
+
 # Ingest and export
 def publish_responses(spark, base_dir):
-    """Split and publish every landed response to a new message folder; returns the messages."""
+    """Split and publish every landed response to a new message folder; returns the messages.
+
+    The number of messages sent per response goes to a folder beside them.
+    """
     out_dir = fresh_subdir(spark, "messages")
-    ingest.publish_responses(read_table(spark, base_dir, "api_responses"), out_dir=out_dir)
+    sent = ingest.publish_responses(read_table(spark, base_dir, "api_responses"), out_dir=out_dir)
+    sent.write.parquet(fresh_subdir(spark, "messages-sent"))
     return ingest.read_published(spark, out_dir)
 
 
@@ -258,12 +270,17 @@ def ingest_stats(spark, base_dir):
 
 
 def ingest_with_rejects(spark, base_dir):
-    """Strict load of the topic dump into a new table folder; returns the rejects."""
-    return ingest.ingest_with_rejects(
+    """Strict load of the topic dump into a new table folder; returns the rejects.
+
+    The number of rejects per reason goes to a folder beside them.
+    """
+    rejects = ingest.ingest_with_rejects(
         read_table(spark, base_dir, "metric_messages"),
         table_dir=fresh_subdir(spark, "metrics-table"),
         quarantine_dir=fresh_subdir(spark, "quarantine"),
     )
+    ingest.reject_counts(rejects).write.parquet(fresh_subdir(spark, "reject-counts"))
+    return rejects
 
 
 def export_report_json(spark, base_dir):

@@ -7,8 +7,6 @@ constrain it, so a trailing-window report reads only the months it needs.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +37,13 @@ def read_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "transaction_metrics")
 
 
-def _latest_month(df: DataFrame) -> int | None:
-    """Newest ``yyyymm`` partition of a month-partitioned table, from its file listing."""
-    months = [int(m) for m in re.findall(rf"/{MONTH}=(\d+)/", "\n".join(df.inputFiles()))]
-    return max(months) if months else None
-
-
 def _newest_rows(df: DataFrame) -> DataFrame:
     """The rows that can hold the latest timestamp: on a month-partitioned table,
-    only the newest month (the writer partitions by the month of the timestamp)."""
-    if MONTH in df.columns:
-        newest = _latest_month(df)
-        if newest is not None:
-            return df.where(F.col(MONTH) == F.lit(newest))
-    return df
+    only the newest month (the writer partitions by the month of the timestamp).
+
+    The newest month is a scalar subquery over the partition column alone.
+    """
+    return df.where(F.col(MONTH) == df.select(F.max(MONTH)).scalar()) if MONTH in df.columns else df
 
 
 def latest_time(df: DataFrame, ts: str = TS) -> Column:
@@ -89,8 +80,14 @@ def trailing(df: DataFrame, span: Column, as_of=None, ts: str = TS) -> Column:
     return in_window(df, start, end, ts)
 
 
+def in_utc(ts: Column) -> Column:
+    """A timestamp whose fields, read in the session's zone, are those of UTC."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
 def month_of(ts: Column) -> Column:
-    return F.date_format(ts, "yyyyMM").cast("int")
+    """Year and month in UTC as a number, whatever the session's zone."""
+    return F.date_format(in_utc(ts), "yyyyMM").cast("int")
 
 
 def in_window(df: DataFrame, start: Column | None, end: Column | None, ts: str = TS,

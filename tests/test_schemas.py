@@ -16,6 +16,8 @@ SCHEMAS = {
     "breach_vs_error": "service_name string, avg_breach_rate double, avg_error_rate double, avg_breach_count bigint, avg_error_count bigint, avg_p95 double, issue_type string",
     "budget_exhausted": "service_name string, eb_actual_consumed_percent double, eb_left_count bigint, aspirational_eb_actual_consumed_percent double, burn_rate double, eb_health string, avg_error_rate double, total_requests bigint",
     "burn_rate_window": "service_name string, time_window_minutes int, actual_error_rate double, error_slo_target double, burn_rate double, severity string, total_requests bigint, total_errors bigint",
+    "budget_forecast": "service_name string, errors_so_far double, month_budget double, budget_used_percent double, errors_per_day double, days_left double, status string",
+    "error_signatures": "signature string, errors bigint, lines bigint, services bigint, top_error_code string, first_seen timestamp, last_seen timestamp",
     "compare_services": "watchlist_id bigint, position int, service_name string, avg_error_rate double, avg_response_time double, total_requests bigint, total_errors bigint, error_rate_target double, response_time_target double",
     "composite_health": "service_name string, healthy_dimensions int, health_score double, eb_health string, response_health string, timeliness_health string, aspirational_eb_health string, aspirational_response_health string, avg_burn_rate double",
     "current_sli": "service_name string, last_update timestamp, avg_success_rate double, avg_error_rate double, avg_response_time double, avg_response_time_p50 double, avg_response_time_p95 double, avg_response_time_p99 double, total_requests bigint, total_errors bigint, error_slo_target double, response_slo_target double, error_slo_met boolean, response_slo_met boolean, overall_slo_met boolean",
