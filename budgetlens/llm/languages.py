@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,10 @@ _FOLD = np.where(byte_set((0x61, 0x7A), (0x80, 0xFF))[LOWER], LOWER, 0x20).astyp
 _ASCII_LETTER = byte_set((0x41, 0x5A), (0x61, 0x7A))
 
 
-def _padded(text) -> F.Column:
-    """The text between spaces, long enough for one n-gram at least."""
-    return F.concat(F.lit(" "), F.coalesce(text.cast("string"), F.lit("")), F.lit("   "))
+def _padded(column: pa.Array) -> pa.Array:
+    """Each text between spaces, long enough for one n-gram at least."""
+    text = pc.fill_null(column.cast(pa.large_string()), "")
+    return pc.binary_join_element_wise(" ", text, "  ", " ")
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +58,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
         codes, names = langs.indices.to_numpy(), langs.dictionary
-        for i, j, data, offsets in text_slices(batch.column("text")):
+        for i, j, data, offsets in text_slices(_padded(batch.column("text"))):
             grams, counts = _grams(data, offsets)
             lang = np.repeat(codes[i:j], np.diff(offsets))[counts].astype(np.uint64)
             keys, n = np.unique((lang << np.uint64(32)) | grams[counts], return_counts=True)
@@ -101,7 +103,7 @@ def fit_language_filters(docs: DataFrame, texts_per_language: int = 4000, rarest
         return LanguageFilters([], np.zeros((0, 1), np.uint8), np.zeros(0), 0)
     rate = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n)))), F.col("lang"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 20)) / float(1 << 20)
-    chosen = labelled.where(draw < rate).select("lang", _padded(F.col("text")).alias("text"))
+    chosen = labelled.where(draw < rate).select("lang", F.col("text").cast("string").alias("text"))
     grams = chosen.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
     common = grams.join(totals, "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share")).where(F.col("share") >= rarest).toPandas()
@@ -129,7 +131,7 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         filters, names, scores = sent.value, [], []
-        column = batch.column("_padded")
+        column = _padded(batch.column("text"))
         for i, j, data, offsets in text_slices(column):
             letters = np.add.reduceat(_ASCII_LETTER[data], offsets[:-1], dtype=np.int64) > 0
             held = filters.scores(data, offsets) if filters.names else np.zeros((j - i, 0))
@@ -146,8 +148,7 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
                     scores.append(float(ranked[d, 0] / ranked[d, :2].sum()))
         return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
-    padded = docs.withColumn("_padded", _padded(F.col("text")))
-    return add_columns(padded, "lang_pred string, lang_score double", compute).drop("_padded")
+    return add_columns(docs.withColumn("text", F.col("text").cast("string")), "lang_pred string, lang_score double", compute)
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
