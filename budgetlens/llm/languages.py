@@ -34,7 +34,8 @@ _ASCII_LETTER = byte_set((0x41, 0x5A), (0x61, 0x7A))
 def _padded(column: pa.Array) -> pa.Array:
     """Each text between spaces, long enough for one n-gram at least."""
     text = pc.fill_null(column.cast(pa.large_string()), "")
-    return pc.binary_join_element_wise(" ", text, "  ", " ")
+    space, spaces, between = (pa.scalar(x, pa.large_string()) for x in (" ", "   ", ""))
+    return pc.binary_join_element_wise(space, text, spaces, between)
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
