@@ -10,6 +10,7 @@ words of the corpus.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -150,12 +151,18 @@ def fit_language_model(docs: DataFrame, symbols: int = 1024, frequent: int = 1 <
     """Learn from every text of ``docs``.
 
     ``symbols`` words have restaurants of their own; the counts of the
-    ``frequent`` most frequent words are broadcast to the tasks that score,
-    and those of all others are joined.
+    most frequent words, ``frequent`` at most, are broadcast to the tasks that
+    score, and those of all others are joined.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string").alias("text"))
     counts = written(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    # counts in steps of 2 %: a few hundred levels tell from which one on the words are few enough
+    level, room, lowest = F.floor(F.log("n") * 50), frequent, math.inf
+    for step, kinds in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        if (room := room - kinds) < 0:
+            break
+        lowest = step
+    top = counts.where(level >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True])
     codes = np.minimum(np.arange(len(top)), symbols)
     order = np.argsort(top.word.to_numpy().view(np.uint64))
     words = FrequentWords(top.word.to_numpy().view(np.uint64)[order], top.n.to_numpy()[order], codes[order], symbols)
