@@ -17,7 +17,7 @@ from budgetlens.llm.neighbours import nearest_neighbours
 from budgetlens.llm.personal_data import KINDS, with_personal_data
 from budgetlens.llm.repeated_spans import remove_repeated_spans
 from budgetlens.llm.shards import stratified_shards
-from budgetlens.sources.tables import read_table
+from budgetlens.llm.tables import open_table
 
 
 def held_out(doc_id: str, parts: int) -> Column:
@@ -27,19 +27,19 @@ def held_out(doc_id: str, parts: int) -> Column:
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eight shards of equal row counts, each with the corpus's mixture of sources."""
-    return stratified_shards(read_table(spark, base_dir, "documents"), shards=8)
+    return stratified_shards(open_table(spark, base_dir, "documents"), shards=8)
 
 
 def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that an earlier document holds, as digests."""
-    cut = remove_repeated_spans(read_table(spark, base_dir, "documents"), window=50)
+    cut = remove_repeated_spans(open_table(spark, base_dir, "documents"), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the words and items of the benchmark that it repeats, ten words or more at a time."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    found = with_benchmark_matches(docs, read_table(spark, base_dir, "benchmark"), window=10)
+    docs = open_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = with_benchmark_matches(docs, open_table(spark, base_dir, "benchmark"), window=10)
     ids = F.array_join(F.array_sort(F.col("matched_items").cast("array<string>")), ",")
     hit = F.aggregate("matched_words", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
     return found.select(
@@ -51,12 +51,12 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the smallest doc_id among its near-copies, 80 % or more alike in shingles of five words."""
-    return near_copies(read_table(spark, base_dir, "documents"), similarity=0.8, size=5)
+    return near_copies(open_table(spark, base_dir, "documents"), similarity=0.8, size=5)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
-    docs = read_table(spark, base_dir, "documents").withColumn("held_out", held_out("doc_id", 4))
+    docs = open_table(spark, base_dir, "documents").withColumn("held_out", held_out("doc_id", 4))
     found = with_language(docs.select("doc_id", "text", "held_out"), fit_language_filters(docs.where("not held_out")))
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
@@ -64,7 +64,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = with_token_ids(read_table(spark, base_dir, "documents").select("doc_id", "text"), file, decode=True)
+    tokens = with_token_ids(open_table(spark, base_dir, "documents").select("doc_id", "text"), file, decode=True)
     return tokens.select(
         "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -73,12 +73,12 @@ def token_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 
 def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
-    return nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+    return nearest_neighbours(open_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model learned from six sevenths of them."""
-    docs = read_table(spark, base_dir, "documents")
+    docs = open_table(spark, base_dir, "documents")
     model = fit_language_model(docs.where(~held_out("doc_id", 7)))
     return score_texts(docs, model).select(
         "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
@@ -88,7 +88,7 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
-    found = with_personal_data(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    found = with_personal_data(open_table(spark, base_dir, "documents").select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("all_spans").alias("spans"))
@@ -96,5 +96,5 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
-    found = with_main_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    found = with_main_text(open_table(spark, base_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

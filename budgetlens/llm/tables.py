@@ -1,19 +1,31 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Input tables, intermediate tables in the cluster's shared folder, and columns computed in tasks."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from budgetlens.session import fresh_subdir
+from budgetlens.sources.tables import read_table
 
 #: Rows handed on at once, so that results much larger than their texts stay small in memory.
 ROWS = 1024
 
 
+def open_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a table, and let Python workers find this package where it is not installed but on the same path."""
+    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    return read_table(spark, base_dir, name)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder that all executors share, and read it back.
 

@@ -16,8 +16,7 @@ from budgetlens.llm.byte_pairs import with_token_ids
 from budgetlens.llm.languages import keep_known_languages
 from budgetlens.llm.near_copies import drop_near_copies
 from budgetlens.llm.personal_data import redact_personal_data
-from budgetlens.llm.tables import written
-from budgetlens.sources.tables import read_table
+from budgetlens.llm.tables import open_table, written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that repeat ten words in a row of a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, base_dir, "benchmark"), window=10)
+    return drop_contaminated(docs, open_table(spark, base_dir, "benchmark"), window=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables."""
-    docs = read_table(spark, base_dir, "documents")
+    docs = open_table(spark, base_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, base_dir), name)
     return STAGES[-1][1](spark, docs, base_dir)
