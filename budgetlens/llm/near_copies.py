@@ -133,6 +133,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     than 99.9 % probability.  In the texts with a sketch in common, each is
     compared with one of them, drawn anew for every sketch, first with the one
     it shares most sketches with, and then, if still apart, with the others.
+    Where such texts are still in several classes, they are compared with the
+    one among them that shares most sketches with any text, then with the next
+    one, for as long as that finds new links.
 
     Texts without words are copies of nothing.  Rows with a null doc_id have a
     null class.  Rows that repeat a doc_id count as one document.
@@ -144,28 +147,43 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     contents = written(worded.groupBy("content", "check").agg(F.min("doc_id").alias("node")), "contents")
     distinct = worded.join(contents.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     shared = distinct.select(F.col("doc_id").alias("a"), F.explode("sketches").alias("sketch")).distinct()
+    sizes = shared.groupBy("sketch").agg(F.count(F.lit(1)).alias("n"), F.min(F.expr("a ^ sketch")).alias("low")).where("n > 1")
+    members = written(shared.join(sizes, "sketch"), "members")
     # XOR with the sketch orders the ids differently in each group
-    leaders = written(
-        shared.groupBy("sketch").agg(F.min(F.expr("a ^ sketch")).alias("low"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("sketch", F.expr("low ^ sketch").alias("b")),
-        "leaders",
-    )
-    pairs = written(shared.join(leaders, "sketch").where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "pairs")
+    pairs = written(
+        members.select("a", F.expr("low ^ sketch").alias("b")).where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "pairs")
 
     def linked(pairs: DataFrame) -> DataFrame:
         left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         return written(both.select("a", "b", "text_a", "text_b").mapInArrow(_align(size, similarity), "a long, b long").distinct(), "linked")
 
+    def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+        class_of = lambda c: classes.select(F.col("node").alias(c), F.col("class").alias(f"class_{c}"))
+        both = pairs.join(class_of("a"), "a", "left").join(class_of("b"), "b", "left")
+        return both.where("class_a is null or class_b is null or class_a != class_b").select("a", "b")
+
     best = pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
     links = linked(best)
+    links = links.union(linked(apart(pairs.join(best, ["a", "b"], "left_anti"), components(links))))
     classes = components(links)
-    class_of = lambda c: classes.select(F.col("node").alias(c), F.col("class").alias(f"class_{c}"))
-    apart = (
-        pairs.join(best, ["a", "b"], "left_anti").join(class_of("a"), "a", "left").join(class_of("b"), "b", "left")
-        .where("class_a is null or class_b is null or class_a != class_b").select("a", "b")
-    )
-    classes = components(links.union(linked(apart)))
+    # the text that the others were made from shares sketches with most of them
+    reach = members.groupBy("a").agg(F.sum("n").alias("reach"))
+    members = written(members.select("a", "sketch").join(reach, "a"), "members")
+    before = None
+    while True:
+        placed = members.join(classes.withColumnRenamed("node", "a"), "a", "left").withColumn("class", F.coalesce("class", "a"))
+        mixed = placed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        placed = written(placed.join(mixed.select("sketch"), "sketch"), "mixed")
+        free = placed if before is None else placed.join(before, "sketch").where("(reach, a) < (last_reach, last)")
+        before = written(free.groupBy("sketch").agg(F.max(F.struct("reach", "a", "class")).alias("top")).select(
+            "sketch", F.col("top.reach").alias("last_reach"), F.col("top.a").alias("last"), F.col("top.class").alias("last_class")), "centres")
+        more = linked(placed.join(before, "sketch").where("class != last_class").select("a", F.col("last").alias("b")).distinct())
+        before = before.drop("last_class")
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        classes = components(links)
     found = contents.join(classes, "node", "left").select("content", "check", F.coalesce("class", "node").alias("class"))
     found = written(found, "content-classes")
     return sketches.join(found, ["content", "check"], "left").select(

@@ -77,6 +77,17 @@ def test_near_copies_find_a_large_group_whole(spark):
     assert all(c == (0 if i < 1000 else i) for i, c in classes.items())
 
 
+def test_near_copies_find_texts_that_only_resemble_their_source(spark):
+    source, draw = words(21, 300), random.Random(2)
+    rows = [(300, " ".join(source))]
+    for i in range(300):  # about 0.84 like the source, 0.7 like each other
+        text = source.copy()
+        for at in draw.sample(range(5, 295, 8), 5):
+            text[at] = f"n{i}-{at}"
+        rows.append((i, " ".join(text)))
+    assert {r.class_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
+
+
 def test_benchmark_matches_follow_the_window_rule(spark, documents):
     base = words(1, 300)
     items = spark.createDataFrame(
