@@ -147,15 +147,20 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     contents = written(worded.groupBy("content", "check").agg(F.min("doc_id").alias("node")), "contents")
     distinct = worded.join(contents.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     shared = distinct.select(F.col("doc_id").alias("a"), F.explode("sketches").alias("sketch")).distinct()
-    sizes = shared.groupBy("sketch").agg(F.count(F.lit(1)).alias("n"), F.min(F.expr("a ^ sketch")).alias("low")).where("n > 1")
-    members = written(shared.join(sizes, "sketch"), "members")
     # XOR with the sketch orders the ids differently in each group
-    pairs = written(
-        members.select("a", F.expr("low ^ sketch").alias("b")).where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "pairs")
+    leaders = written(
+        shared.groupBy("sketch").agg(F.min(F.expr("a ^ sketch")).alias("low"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("sketch", F.expr("low ^ sketch").alias("b")),
+        "leaders",
+    )
+    pairs = written(shared.join(leaders, "sketch").where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "pairs")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        # written first, so that few pairs are sent to the texts and not all texts to the pairs
+        pairs = written(pairs.select("a", "b"), "candidates")
+        text_of = lambda c: texts.join(pairs.select(F.col(c).alias("doc_id")), "doc_id", "left_semi").select(
+            F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+        both = pairs.join(text_of("a"), "a").join(text_of("b"), "b")
         return written(both.select("a", "b", "text_a", "text_b").mapInArrow(_align(size, similarity), "a long, b long").distinct(), "linked")
 
     def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -167,22 +172,29 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     links = linked(best)
     links = links.union(linked(apart(pairs.join(best, ["a", "b"], "left_anti"), components(links))))
     classes = components(links)
+
+    def placed(sketched: DataFrame, *columns: str) -> DataFrame:
+        classed = sketched.join(classes.withColumnRenamed("node", "a"), "a", "left")
+        return classed.select("a", F.coalesce("class", "a").alias("class"), *columns, F.explode("sketches").alias("sketch"))
+
+    def undecided(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n"))
+        return rows.join(groups.where("low < high").select("sketch", "n"), "sketch")
+
     # the text that the others were made from shares sketches with most of them
-    reach = members.groupBy("a").agg(F.sum("n").alias("reach"))
-    members = written(members.select("a", "sketch").join(reach, "a"), "members")
+    open_texts = written(
+        undecided(placed(distinct.select(F.col("doc_id").alias("a"), "sketches")))
+        .groupBy("a").agg(F.collect_list("sketch").alias("sketches"), F.sum("n").alias("reach")), "open-texts")
     before = None
     while True:
-        placed = members.join(classes.withColumnRenamed("node", "a"), "a", "left").withColumn("class", F.coalesce("class", "a"))
-        mixed = placed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        placed = written(placed.join(mixed.select("sketch"), "sketch"), "mixed")
-        free = placed if before is None else placed.join(before, "sketch").where("(reach, a) < (last_reach, last)")
-        before = written(free.groupBy("sketch").agg(F.max(F.struct("reach", "a", "class")).alias("top")).select(
+        rows = written(undecided(placed(open_texts, "reach")).drop("n"), "open-groups")
+        free = rows if before is None else rows.join(before, "sketch").where("(reach, a) < (last_reach, last)")
+        centres = written(free.groupBy("sketch").agg(F.max(F.struct("reach", "a", "class")).alias("top")).select(
             "sketch", F.col("top.reach").alias("last_reach"), F.col("top.a").alias("last"), F.col("top.class").alias("last_class")), "centres")
-        more = linked(placed.join(before, "sketch").where("class != last_class").select("a", F.col("last").alias("b")).distinct())
-        before = before.drop("last_class")
+        more = linked(rows.join(centres, "sketch").where("class != last_class").select("a", F.col("last").alias("b")).distinct())
         if more.isEmpty():
             break
-        links = links.union(more)
+        before, links = centres.drop("last_class"), links.union(more)
         classes = components(links)
     found = contents.join(classes, "node", "left").select("content", "check", F.coalesce("class", "node").alias("class"))
     found = written(found, "content-classes")
