@@ -155,27 +155,31 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     )
     pairs = written(shared.join(leaders, "sketch").where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "pairs")
 
+    # only texts with a sketch in common are read from here on
+    classes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("class", F.col("node")), "classes")
+    paired = written(texts.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "paired-texts")
+
     def linked(pairs: DataFrame) -> DataFrame:
-        # written first, so that few pairs are sent to the texts and not all texts to the pairs
-        pairs = written(pairs.select("a", "b"), "candidates")
-        text_of = lambda c: texts.join(pairs.select(F.col(c).alias("doc_id")), "doc_id", "left_semi").select(
-            F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-        both = pairs.join(text_of("a"), "a").join(text_of("b"), "b")
+        text_of = lambda c: paired.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+        both = written(pairs.select("a", "b"), "candidates").join(text_of("a"), "a").join(text_of("b"), "b")
         return written(both.select("a", "b", "text_a", "text_b").mapInArrow(_align(size, similarity), "a long, b long").distinct(), "linked")
 
     def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         class_of = lambda c: classes.select(F.col("node").alias(c), F.col("class").alias(f"class_{c}"))
-        both = pairs.join(class_of("a"), "a", "left").join(class_of("b"), "b", "left")
-        return both.where("class_a is null or class_b is null or class_a != class_b").select("a", "b")
+        return pairs.join(class_of("a"), "a").join(class_of("b"), "b").where("class_a != class_b")
+
+    def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+        across = apart(links, classes).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+        lower = components(across).select(F.col("node").alias("class"), F.col("class").alias("lowest"))
+        return written(classes.join(lower, "class", "left").select("node", F.coalesce("lowest", "class").alias("class")), "classes")
 
     best = pairs.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    links = linked(best)
-    links = links.union(linked(apart(pairs.join(best, ["a", "b"], "left_anti"), components(links))))
-    classes = components(links)
+    classes = merged(classes, linked(best))
+    classes = merged(classes, linked(apart(pairs.join(best, ["a", "b"], "left_anti"), classes)))
 
     def placed(sketched: DataFrame, *columns: str) -> DataFrame:
-        classed = sketched.join(classes.withColumnRenamed("node", "a"), "a", "left")
-        return classed.select("a", F.coalesce("class", "a").alias("class"), *columns, F.explode("sketches").alias("sketch"))
+        classed = sketched.join(classes.withColumnRenamed("node", "a"), "a")
+        return classed.select("a", "class", *columns, F.explode("sketches").alias("sketch"))
 
     def undecided(rows: DataFrame) -> DataFrame:
         groups = rows.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n"))
@@ -194,8 +198,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
         more = linked(rows.join(centres, "sketch").where("class != last_class").select("a", F.col("last").alias("b")).distinct())
         if more.isEmpty():
             break
-        before, links = centres.drop("last_class"), links.union(more)
-        classes = components(links)
+        before, classes = centres.drop("last_class"), merged(classes, more)
     found = contents.join(classes, "node", "left").select("content", "check", F.coalesce("class", "node").alias("class"))
     found = written(found, "content-classes")
     return sketches.join(found, ["content", "check"], "left").select(
