@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from budgetlens.operators import error_codes, export, forecast, health, ingest, risk, slo, table_reports, trends
+from budgetlens.operators import error_codes, export, forecast, health, incidents, ingest, merge, risk, rollup, slo, table_reports, trends
 from budgetlens.plans.digest import fleet_digest as _fleet_digest
 from budgetlens.session import fresh_subdir
 from budgetlens.sources.messages import load_messages as _load_messages
-from budgetlens.sources.store import read_metrics_table
+from budgetlens.sources.store import read_metrics_table, write_metrics
 from budgetlens.sources.tables import MONTH, read_metrics, read_table
 from budgetlens.streaming.ingest import dump_source, start_ingest_stream
 from budgetlens.streaming.publish import run_publish_stream
@@ -229,7 +229,28 @@ def budget_forecast(spark, base_dir):
     return forecast.budget_forecast(_metrics(spark, base_dir))
 
 
+def incident_report(spark, base_dir):
+    return incidents.incident_report(_metrics(spark, base_dir), read_table(spark, base_dir, "error_logs"))
+
+
+def daily_rollup(spark, base_dir):
+    """Write the daily table to a new folder; returns it."""
+    out_dir = fresh_subdir(spark, "daily")
+    rollup.daily_rollup(_metrics(spark, base_dir)).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 # Ingest and export
+def merge_messages(spark, base_dir):
+    """Write the metrics table as the topic dump updates it to a new folder; returns the changed hours."""
+    metrics, changes_dir = _metrics(spark, base_dir), fresh_subdir(spark, "changes")
+    merge.hour_changes(read_table(spark, base_dir, "metric_messages"), metrics).write.parquet(changes_dir)
+    changes = spark.read.parquet(changes_dir)
+    write_metrics(merge.with_changes(metrics, changes), fresh_subdir(spark, "metrics-table"))
+    return changes.select(
+        *merge.HOUR_KEY, "action", "rows_replaced", "published_at", "total_count", "error_count", "error_rate", "avg_response_time")
+
+
 def publish_responses(spark, base_dir):
     """Split and publish every landed response to a new message folder; returns the messages.
 

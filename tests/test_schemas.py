@@ -17,6 +17,9 @@ SCHEMAS = {
     "budget_exhausted": "service_name string, eb_actual_consumed_percent double, eb_left_count bigint, aspirational_eb_actual_consumed_percent double, burn_rate double, eb_health string, avg_error_rate double, total_requests bigint",
     "burn_rate_window": "service_name string, time_window_minutes int, actual_error_rate double, error_slo_target double, burn_rate double, severity string, total_requests bigint, total_errors bigint",
     "budget_forecast": "service_name string, errors_so_far double, month_budget double, budget_used_percent double, errors_per_day double, days_left double, status string",
+    "daily_rollup": "service_name string, day date, row_count bigint, total_count double, error_count double, error_rate_sum double, error_rate_rows bigint, response_time_sum double, response_time_rows bigint, error_target double, response_target double, burn_rate double",
+    "incident_report": "service_name string, started timestamp, ended timestamp, ongoing boolean, breached_hours bigint, error_hours bigint, latency_hours bigint, total_requests bigint, total_errors bigint, logged_errors bigint, top_error_code string",
+    "merge_messages": "transaction_name string, transaction_id bigint, timestamp timestamp, action string, rows_replaced bigint, published_at timestamp, total_count double, error_count double, error_rate double, avg_response_time double",
     "error_signatures": "signature string, errors bigint, lines bigint, services bigint, top_error_code string, first_seen timestamp, last_seen timestamp",
     "compare_services": "watchlist_id bigint, position int, service_name string, avg_error_rate double, avg_response_time double, total_requests bigint, total_errors bigint, error_rate_target double, response_time_target double",
     "composite_health": "service_name string, healthy_dimensions int, health_score double, eb_health string, response_health string, timeliness_health string, aspirational_eb_health string, aspirational_response_health string, avg_burn_rate double",
