@@ -20,14 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.llm.tables import written
-from budgetlens.llm.words import WHITE_SPACE, hash_words, split_words, text_slices
+from budgetlens.llm.words import LOWER, WHITE_SPACE, hash_words, split_words, text_slices
 
 #: The token after the last word of every text.
 END = np.uint64(0)
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and the end of each text, and the first token of each text (one more entry than texts)."""
+    """Hashes of all words and the end of each text, and the first token of each text (one more entry than texts).
+
+    A-Z count as lower case.
+    """
+    data = LOWER[data]
     starts, ends, first = split_words(data, offsets, WHITE_SPACE)
     return np.insert(hash_words(data, starts, ends) | np.uint64(1), first[1:], END), first + np.arange(len(first))
 

@@ -141,9 +141,12 @@ def test_language_model_counts_and_held_out_likelihood(spark):
             word = (word * 7 + draw.choice([1, 2])) % 40  # each word has two likely successors
             text.append(f"v{word}")
         rows.append((i, " ".join(text)))
-    rows += [(400, None), (401, "never seen"), (402, "")]
+    rows += [(400, None), (401, "never seen"), (402, ""), (403, "V1 v1 V2 É é")]
+    rows[0] = (0, rows[0][1].upper() + " É")  # only A-Z lose their case
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     train = docs.where("doc_id < 250")
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    rows = [(i, (text or "").translate(lower)) for i, text in rows]
     for symbols, frequent in ((1024, 1 << 18), (8, 12)):
         model = fit_language_model(train, symbols=symbols, frequent=frequent)
         scored = {r.doc_id: r for r in score_texts(docs, model).collect()}
