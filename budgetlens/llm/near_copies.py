@@ -24,6 +24,9 @@ from budgetlens.llm.words import LOWER, WHITE_SPACE, SpanHasher, hash_words, mix
 #: Values hashed at once for one long text.
 _AT_ONCE = 1 << 21
 
+#: Texts of the largest undecided group that are compared with all others in the first turn.
+_FIRST_TURNS = 64
+
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Labelled shingles of a run of texts, each text's first one, and two hashes of each text's words.
@@ -77,8 +80,8 @@ def _sketch(size: int, bands: int, length: int):
                 rows = [_sketches(shingles[a:b], draws, length).view(np.int64) if b > a else None for a, b in zip(begin, begin[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(i, j - i), pa.array(contents[0].view(np.int64)), pa.array(contents[1].view(np.int64)),
-                     pa.array(rows, pa.list_(pa.int64()))],
-                    ["doc_id", "content", "check", "sketches"])
+                     pa.array(np.diff(begin)), pa.array(rows, pa.list_(pa.int64()))],
+                    ["doc_id", "content", "check", "shingles", "sketches"])
     return run
 
 
@@ -135,14 +138,16 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     it shares most sketches with, and then, if still apart, with the others.
     Where such texts are still in several classes, they are compared with the
     one among them that shares most sketches with any text, then with the next
-    one, for as long as that finds new links.
+    one, for as long as that finds new links.  In the end, all pairs with a
+    sketch in common that are still in two classes are compared, so no link
+    depends on which texts were picked before.
 
     Texts without words are copies of nothing.  Rows with a null doc_id have a
     null class.  Rows that repeat a doc_id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = written(
-        texts.mapInArrow(_sketch(size, bands, length), "doc_id long, content long, check long, sketches array<long>"), "sketches")
+        texts.mapInArrow(_sketch(size, bands, length), "doc_id long, content long, check long, shingles long, sketches array<long>"), "sketches")
     worded = sketches.where("doc_id is not null and sketches is not null")
     contents = written(worded.groupBy("content", "check").agg(F.min("doc_id").alias("node")), "contents")
     distinct = worded.join(contents.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
@@ -187,8 +192,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
 
     # the text that the others were made from shares sketches with most of them
     open_texts = written(
-        undecided(placed(distinct.select(F.col("doc_id").alias("a"), "sketches")))
-        .groupBy("a").agg(F.collect_list("sketch").alias("sketches"), F.sum("n").alias("reach")), "open-texts")
+        undecided(placed(distinct.select(F.col("doc_id").alias("a"), "shingles", "sketches"), "shingles"))
+        .groupBy("a").agg(F.collect_list("sketch").alias("sketches"), F.sum("n").alias("reach"), F.first("shingles").alias("shingles")), "open-texts")
     before = None
     while True:
         rows = written(undecided(placed(open_texts, "reach")).drop("n"), "open-groups")
@@ -199,6 +204,23 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
         if more.isEmpty():
             break
         before, classes = centres.drop("last_class"), merged(classes, more)
+
+    # the pairs left: a growing share of the texts meets all others, and links found early spare later pairs
+    low, share = -(1 << 63), None
+    while low < 1 << 63:
+        rows = written(undecided(placed(open_texts, "shingles")).withColumn("turn", F.xxhash64("a")), "open-groups")
+        largest = rows.agg(F.max("n")).first()[0]
+        if largest is None:
+            break
+        share = min(1.0, _FIRST_TURNS / largest if share is None else share * 8)
+        high = 1 << 63 if share == 1.0 else int(share * 2 ** 64) - (1 << 63)
+        now = rows.where(F.col("turn").between(low, high - 1)).select(
+            "sketch", F.col("a").alias("b"), F.col("class").alias("class_b"), F.col("shingles").alias("shingles_b"), F.col("turn").alias("turn_b"))
+        close = F.least("shingles", "shingles_b") >= similarity * F.greatest("shingles", "shingles_b")
+        more = linked(rows.join(now, "sketch").where("class != class_b and (turn, a) > (turn_b, b)").where(close).select("a", "b").distinct())
+        low = high
+        if not more.isEmpty():
+            classes = merged(classes, more)
     found = contents.join(classes, "node", "left").select("content", "check", F.coalesce("class", "node").alias("class"))
     found = written(found, "content-classes")
     return sketches.join(found, ["content", "check"], "left").select(

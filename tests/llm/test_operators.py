@@ -88,6 +88,27 @@ def test_near_copies_find_texts_that_only_resemble_their_source(spark):
     assert {r.class_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
 
 
+def test_near_copies_find_pairs_within_a_large_group_of_similar_texts(spark):
+    source, draw, texts = words(22, 300), random.Random(4), []
+    for i in range(200):  # about 0.7 like each other, and a copy 0.84 like each
+        for changes in (5, 5):
+            text = source.copy() if len(texts) % 2 == 0 else texts[-1].copy()
+            for at in draw.sample([x for x in range(5, 295, 6) if text[x] == source[x]], changes):
+                text[at] = f"n{i}-{at}"
+            texts.append(text)
+    shingles = [{tuple(t[k:k + 5]) for k in range(296)} for t in texts]
+    classes = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            both = len(shingles[a] & shingles[b])
+            if classes[a] != classes[b] and both >= 0.8 * (592 - both):
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    assert len(set(classes)) > 150
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copies(docs).collect()} == dict(enumerate(classes))
+
+
 def test_benchmark_matches_follow_the_window_rule(spark, documents):
     base = words(1, 300)
     items = spark.createDataFrame(
