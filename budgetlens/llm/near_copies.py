@@ -24,6 +24,10 @@ from budgetlens.llm.words import LOWER, WHITE_SPACE, SpanHasher, hash_words, mix
 #: Values hashed at once for one long text.
 _AT_ONCE = 1 << 21
 
+#: Texts of so many shingles at most also have sketches of two shingles.  One
+#: shingle more or less changes most of their longer sketches, or all.
+_SHORT = 40
+
 #: Texts of the largest undecided group that are compared with all others in the first turn.
 _FIRST_TURNS = 64
 
@@ -71,13 +75,17 @@ def _sketches(shingles: np.ndarray, draws: np.ndarray, length: int) -> np.ndarra
 
 
 def _sketch(size: int, bands: int, length: int):
-    draws = mix(np.arange(1, bands + 1, dtype=np.uint64)) | np.uint64(1)
+    draws = mix(np.arange(1, 2 * bands + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def sketches(shingles: np.ndarray) -> np.ndarray:
+        own = _sketches(shingles, draws[:bands], length)
+        return np.r_[own, _sketches(shingles, draws[bands:], 2)] if len(shingles) <= _SHORT else own
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, data, offsets in text_slices(batch.column("text")):
                 shingles, begin, contents = _shingles(data, offsets, size)
-                rows = [_sketches(shingles[a:b], draws, length).view(np.int64) if b > a else None for a, b in zip(begin, begin[1:])]
+                rows = [sketches(shingles[a:b]).view(np.int64) if b > a else None for a, b in zip(begin, begin[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(i, j - i), pa.array(contents[0].view(np.int64)), pa.array(contents[1].view(np.int64)),
                      pa.array(np.diff(begin)), pa.array(rows, pa.list_(pa.int64()))],
@@ -132,8 +140,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     in the sense of the Jaccard index; classes are connected components.
     Texts of equal words are one text from the start, whatever their number.
 
-    A pair at the threshold shares one of the ``bands`` sketches with more
-    than 99.9 % probability.  In the texts with a sketch in common, each is
+    A pair at the threshold shares one of the ``bands`` sketches, or one of as
+    many shorter ones if the texts are short, with more than 99.9 %
+    probability.  In the texts with a sketch in common, each is
     compared with one of them, drawn anew for every sketch, first with the one
     it shares most sketches with, and then, if still apart, with the others.
     Where such texts are still in several classes, they are compared with the

@@ -109,6 +109,15 @@ def test_near_copies_find_pairs_within_a_large_group_of_similar_texts(spark):
     assert {r.doc_id: r.class_id for r in near_copies(docs).collect()} == dict(enumerate(classes))
 
 
+def test_near_copies_find_short_texts_with_a_word_more(spark):
+    rows = []
+    for i in range(1600):
+        text = words(1000 + i, 9 + i % 8, of=10 ** 6)
+        rows += [(2 * i, " ".join(text[:-1])), (2 * i + 1, " ".join(text))]
+    classes = {r.doc_id: r.class_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(c == i - i % 2 for i, c in classes.items())
+
+
 def test_benchmark_matches_follow_the_window_rule(spark, documents):
     base = words(1, 300)
     items = spark.createDataFrame(
