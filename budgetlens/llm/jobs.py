@@ -17,7 +17,10 @@ from budgetlens.llm.neighbours import nearest_neighbours
 from budgetlens.llm.personal_data import KINDS, with_personal_data
 from budgetlens.llm.repeated_spans import remove_repeated_spans
 from budgetlens.llm.shards import stratified_shards
-from budgetlens.llm.tables import open_table
+from budgetlens.llm.source_divergence import source_divergence
+from budgetlens.llm.tables import open_table, written
+from budgetlens.llm.vector_codes import codebooks_digest, vector_codes
+from budgetlens.llm.vector_copies import vector_copies
 
 
 def held_out(doc_id: str, parts: int) -> Column:
@@ -98,3 +101,23 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = with_main_text(open_table(spark, base_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_wording(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence(open_table(spark, base_dir, "documents"), min_docs=30, prior=5, top=50)
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A code of four bytes for every vector, with its error and that of its label."""
+    coded, books = vector_codes(open_table(spark, base_dir, "embeddings"), parts=4, entries=256, turns=4)
+    # written, so that its true size decides how it is joined
+    by_label = written(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def vector_copy_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector with its number of near-copies of the same label and the smallest vec_id of its component."""
+    return vector_copies(open_table(spark, base_dir, "embeddings"), similarity=0.98)
