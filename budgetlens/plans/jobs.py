@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from budgetlens.operators import error_codes, export, forecast, health, incidents, ingest, merge, risk, rollup, slo, table_reports, trends
+from budgetlens.operators import breaches, error_codes, export, forecast, health, incidents, ingest, merge, risk, rollup, slo, table_reports, trends
 from budgetlens.plans.digest import fleet_digest as _fleet_digest
 from budgetlens.session import fresh_subdir
 from budgetlens.sources.messages import load_messages as _load_messages
-from budgetlens.sources.store import read_metrics_table, write_metrics
+from budgetlens.sources.store import read_metrics_table, replace_months
 from budgetlens.sources.tables import MONTH, read_metrics, read_table
+from budgetlens.streaming.burn import burn_status, start_burn_stream
 from budgetlens.streaming.ingest import dump_source, start_ingest_stream
 from budgetlens.streaming.publish import run_publish_stream
 
@@ -229,6 +230,20 @@ def budget_forecast(spark, base_dir):
     return forecast.budget_forecast(_metrics(spark, base_dir))
 
 
+def breach_forecast(spark, base_dir):
+    """Train and save the breach model, and forecast the table's last seven days; returns the forecast.
+
+    Its error goes to a folder beside it, next to that of a constant forecast.
+    """
+    cases_dir, out_dir = fresh_subdir(spark, "daily-cases"), fresh_subdir(spark, "breach-forecast")
+    breaches.daily_cases(_metrics(spark, base_dir)).write.parquet(cases_dir)
+    cases = spark.read.parquet(cases_dir)
+    breaches.breach_forecast(cases, fresh_subdir(spark, "breach-model")).write.parquet(out_dir)
+    forecast = spark.read.parquet(out_dir)
+    breaches.forecast_error(forecast, cases).write.parquet(fresh_subdir(spark, "breach-forecast-error"))
+    return forecast
+
+
 def incident_report(spark, base_dir):
     return incidents.incident_report(_metrics(spark, base_dir), read_table(spark, base_dir, "error_logs"))
 
@@ -242,12 +257,10 @@ def daily_rollup(spark, base_dir):
 
 # Ingest and export
 def merge_messages(spark, base_dir):
-    """Write the metrics table as the topic dump updates it to a new folder; returns the changed hours."""
-    metrics, changes_dir = _metrics(spark, base_dir), fresh_subdir(spark, "changes")
-    merge.hour_changes(read_table(spark, base_dir, "metric_messages"), metrics).write.parquet(changes_dir)
-    changes = spark.read.parquet(changes_dir)
-    write_metrics(merge.with_changes(metrics, changes), fresh_subdir(spark, "metrics-table"))
-    return changes.select(
+    """Copy the metrics table to a new folder of replaceable months and update it from the topic dump; returns the changed hours."""
+    table_dir = fresh_subdir(spark, "metrics-table")
+    replace_months(_metrics(spark, base_dir), table_dir)
+    return merge.merge_messages(read_table(spark, base_dir, "metric_messages"), table_dir).select(
         *merge.HOUR_KEY, "action", "rows_replaced", "published_at", "total_count", "error_count", "error_rate", "avg_response_time")
 
 
@@ -282,6 +295,17 @@ def stream_ingest(spark, base_dir):
     return read_metrics_table(spark, table_dir).drop(MONTH)
 
 
+def stream_burn_status(spark, base_dir):
+    """Follow the topic dump with the checkpointed burn-rate stream; returns the status of every transaction."""
+    out_dir = fresh_subdir(spark, "burn-status")
+    landing = f"{base_dir.rstrip('/')}/{{metric_messages}}.parquet"
+    query = start_burn_stream(dump_source(spark, landing), out_dir, fresh_subdir(spark, "burn-checkpoint"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return burn_status(spark, out_dir)
+
+
 def load_messages(spark, base_dir):
     return _load_messages(read_table(spark, base_dir, "metric_messages"))
 
@@ -304,6 +328,13 @@ def ingest_with_rejects(spark, base_dir):
     return rejects
 
 
+def load_responses(spark, base_dir):
+    """Load the landed responses into new folders for messages, metrics and quarantine; returns the account of each response."""
+    return ingest.load_responses(
+        read_table(spark, base_dir, "api_responses"), message_dir=fresh_subdir(spark, "messages"),
+        table_dir=fresh_subdir(spark, "metrics-table"), quarantine_dir=fresh_subdir(spark, "quarantine"))
+
+
 def export_report_json(spark, base_dir):
     """current_sli as JSON lines in a new folder; returns the written records."""
     return export.export_json(slo.current_sli(_metrics(spark, base_dir)), fresh_subdir(spark, "export"))
