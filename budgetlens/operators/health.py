@@ -1,8 +1,8 @@
 """Health-label reports and service rankings.
 
 Labels compare exactly and case-sensitively.  A representative label is the
-service's value in its earliest row (``operators.representative``, joined to
-the hash-aggregated numbers); the ranking reports end in
+service's value in its earliest row, taken in the same scan as the numbers
+(``operators.labelled``); the ranking reports end in
 ``orderBy(...).limit(n)``, which Spark plans as a per-partition top-k
 followed by one small merge.
 """
@@ -26,16 +26,28 @@ from budgetlens.functions.columns import (
     total,
     zero_if_null,
 )
-from budgetlens.operators.representative import with_representatives
+from budgetlens.operators.labelled import with_labels
 
 
 def _by_service(df: DataFrame, *aggs: Column) -> DataFrame:
     return df.groupBy(F.col(SERVICE).alias("service_name")).agg(*aggs)
 
 
-def _ever(dim_col: str, value: str) -> Column:
-    """1 if any row of the group has ``dim_col == value``, else 0."""
-    return F.max(F.when(F.col(dim_col) == F.lit(value), 1).otherwise(0))
+def _is(dim_col: str, value: str) -> Column:
+    """1 in rows with ``dim_col == value``, else 0; its maximum tells whether that ever was so."""
+    return F.when(F.col(dim_col) == F.lit(value), 1).otherwise(0)
+
+
+#: What the aggregate burn rate is made of, and the rate itself.
+_BURN = {"means": {"_error_rate": "error_rate"}, "maxima": {"_target": "short_target_slo"}}
+
+
+def _burn() -> Column:
+    return F.try_divide(F.col("_error_rate"), F.col("_target")) * F.lit(100.0)
+
+
+def _same(names: list[str]) -> dict[str, str]:
+    return {name: name for name in names}
 
 
 def aspirational_gap(metrics: DataFrame) -> DataFrame:
@@ -48,30 +60,20 @@ def aspirational_gap(metrics: DataFrame) -> DataFrame:
     )
     rows = metrics.where(gap)
     labels = ["eb_health", "aspirational_eb_health", "response_health", "aspirational_response_health"]
-    agg = _by_service(
-        rows,
-        zero_if_null(mean("eb_actual_consumed_percent")).alias("std_eb_consumed"),
-        zero_if_null(mean("aspirational_eb_actual_consumed_percent")).alias("asp_eb_consumed"),
-        zero_if_null(burn_rate()).alias("avg_burn_rate"),
-    )
-    return with_representatives(agg, rows, labels).select(
-        "service_name", *labels, "std_eb_consumed", "asp_eb_consumed", "avg_burn_rate"
+    means = {"_std": "eb_actual_consumed_percent", "_asp": "aspirational_eb_actual_consumed_percent", **_BURN["means"]}
+    return with_labels(rows, _same(labels), means=means, maxima=_BURN["maxima"]).select(
+        "service_name", *labels, zero_if_null(F.col("_std")).alias("std_eb_consumed"),
+        zero_if_null(F.col("_asp")).alias("asp_eb_consumed"), zero_if_null(_burn()).alias("avg_burn_rate"),
     )
 
 
 def timeliness_issues(metrics: DataFrame) -> DataFrame:
     """Services with hours that missed the timeliness objective, aggregated over those hours."""
     rows = metrics.where(F.col("timeliness_health") == UNHEALTHY)
-    agg = _by_service(
-        rows,
-        zero_if_null(mean("timeliness_consumed_percent")).alias("avg_timeliness_consumed"),
-        zero_if_null(mean("percentile_95")).alias("avg_p95"),
-        zero_if_null(mean("error_rate")).alias("avg_error_rate"),
-    )
-    return with_representatives(agg, rows, ["timeliness_health", "response_health"]).select(
-        "service_name", "timeliness_health", "response_health", "avg_timeliness_consumed", "avg_p95",
-        "avg_error_rate",
-    )
+    labels = ["timeliness_health", "response_health"]
+    means = {"avg_timeliness_consumed": "timeliness_consumed_percent", "avg_p95": "percentile_95", "avg_error_rate": "error_rate"}
+    return with_labels(rows, _same(labels), means=means).select(
+        "service_name", *labels, *(zero_if_null(F.col(c)).alias(c) for c in means))
 
 
 def breach_vs_error(metrics: DataFrame, service: str | None = None) -> DataFrame:
@@ -105,37 +107,36 @@ def budget_exhausted(metrics: DataFrame) -> DataFrame:
     """Services with hours over their error budget, aggregated over those hours, highest burn first."""
     over = (num("eb_actual_consumed_percent") >= 100) | (F.col("eb_left_count") < 0)
     rows = metrics.where(over)
-    agg = _by_service(
-        rows,
-        zero_if_null(mean("eb_actual_consumed_percent")).alias("eb_actual_consumed_percent"),
-        F.coalesce(to_long(mean("eb_left_count")), F.lit(0).cast("long")).alias("eb_left_count"),
-        zero_if_null(mean("aspirational_eb_actual_consumed_percent")).alias(
-            "aspirational_eb_actual_consumed_percent"
-        ),
-        zero_if_null(burn_rate()).alias("burn_rate"),
-        zero_if_null(mean("error_rate")).alias("avg_error_rate"),
-        F.coalesce(to_long(total("total_count")), F.lit(0).cast("long")).alias("total_requests"),
-    )
-    return with_representatives(agg, rows, ["eb_health"]).select(
-        "service_name", "eb_actual_consumed_percent", "eb_left_count",
-        "aspirational_eb_actual_consumed_percent", "burn_rate", "eb_health", "avg_error_rate",
-        "total_requests",
+    means = {**_same(["eb_actual_consumed_percent", "eb_left_count", "aspirational_eb_actual_consumed_percent"]), **_BURN["means"]}
+    agg = with_labels(rows, _same(["eb_health"]), means=means, sums={"_requests": "total_count"}, maxima=_BURN["maxima"])
+    whole = lambda c: F.coalesce(to_long(c), F.lit(0).cast("long"))
+    return agg.select(
+        "service_name",
+        zero_if_null(F.col("eb_actual_consumed_percent")).alias("eb_actual_consumed_percent"),
+        whole("eb_left_count").alias("eb_left_count"),
+        zero_if_null(F.col("aspirational_eb_actual_consumed_percent")).alias("aspirational_eb_actual_consumed_percent"),
+        zero_if_null(_burn()).alias("burn_rate"),
+        "eb_health",
+        zero_if_null(F.col("_error_rate")).alias("avg_error_rate"),
+        whole("_requests").alias("total_requests"),
     ).orderBy(F.desc("burn_rate"), F.asc("service_name"))
 
 
-def _healthy_dimensions() -> Column:
-    return sum((_ever(f"{d}_health", HEALTHY) for d in DIMENSIONS), F.lit(0)).cast("int")
+def _dimensions(kind: str, value: str) -> dict[str, Column]:
+    """For each health dimension, the column whose maximum tells whether it ever had that value."""
+    return {f"_{d}_{value}": _is(f"{d}_{kind}", value) for d in DIMENSIONS}
+
+
+def _number(dimensions: dict[str, Column]) -> Column:
+    return sum((F.col(c) for c in dimensions), F.lit(0)).cast("int")
 
 
 def composite_health(metrics: DataFrame) -> DataFrame:
     """Score = share of the five health dimensions that were healthy at least once."""
-    agg = _by_service(
-        metrics,
-        _healthy_dimensions().alias("healthy_dimensions"),
-        zero_if_null(burn_rate()).alias("avg_burn_rate"),
-    )
-    labels = [f"{d}_health" for d in DIMENSIONS]
-    return with_representatives(agg, metrics, labels).select(
+    healthy = _dimensions("health", HEALTHY)
+    agg = with_labels(
+        metrics, _same([f"{d}_health" for d in DIMENSIONS]), means=_BURN["means"], maxima={**_BURN["maxima"], **healthy})
+    return agg.withColumns({"healthy_dimensions": _number(healthy), "avg_burn_rate": zero_if_null(_burn())}).select(
         "service_name",
         "healthy_dimensions",
         (F.col("healthy_dimensions") / F.lit(5.0) * F.lit(100.0)).alias("health_score"),
@@ -150,17 +151,12 @@ def composite_health(metrics: DataFrame) -> DataFrame:
 
 def severity_heatmap(metrics: DataFrame) -> DataFrame:
     """How many dimensions were ever red and how many ever green (0 to 5 each)."""
-    red = sum((_ever(f"{d}_severity", RED) for d in DIMENSIONS), F.lit(0)).cast("int")
-    green = sum((_ever(f"{d}_severity", GREEN) for d in DIMENSIONS), F.lit(0)).cast("int")
-    agg = _by_service(
-        metrics,
-        red.alias("red_count"),
-        green.alias("green_count"),
-        zero_if_null(burn_rate()).alias("avg_burn_rate"),
-    )
+    red, green = _dimensions("severity", RED), _dimensions("severity", GREEN)
     labels = ["response_severity", "eb_severity", "timeliness_severity"]
-    return with_representatives(agg, metrics, labels).select(
-        "service_name", "red_count", "green_count", *labels, "avg_burn_rate"
+    agg = with_labels(metrics, _same(labels), means=_BURN["means"], maxima={**_BURN["maxima"], **red, **green})
+    return agg.select(
+        "service_name", _number(red).alias("red_count"), _number(green).alias("green_count"), *labels,
+        zero_if_null(_burn()).alias("avg_burn_rate"),
     ).orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
 
 
@@ -169,25 +165,17 @@ def governance_status(metrics: DataFrame) -> DataFrame:
 
     The latency label is the string maximum ('WARNING' > 'UNHEALTHY' > 'HEALTHY' > '').
     """
-    agg = _by_service(metrics, zero_if_null(burn_rate()).alias("avg_burn_rate"))
-    return with_representatives(agg, metrics, ["eb_health"], greatest=["response_health"]).select(
-        "service_name", "avg_burn_rate", "eb_health", "response_health"
-    ).orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
+    agg = with_labels(metrics, _same(["eb_health"]), greatest=_same(["response_health"]), **_BURN)
+    return agg.select("service_name", zero_if_null(_burn()).alias("avg_burn_rate"), "eb_health", "response_health").orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
 
 
 def top_by_burn_rate(metrics: DataFrame, limit: int = 10) -> DataFrame:
     """Services burning their error budget fastest; services without a target drop out."""
-    agg = _by_service(
-        metrics,
-        burn_rate().alias("avg_burn_rate"),
-        zero_if_null(mean("eb_actual_consumed_percent")).alias("avg_eb_consumed"),
-        zero_if_null(mean("eb_left_percent")).alias("avg_eb_left"),
-        zero_if_null(mean("error_rate")).alias("avg_error_rate"),
-    )
-    top = agg.where(F.col("avg_burn_rate") > 0).orderBy(F.desc("avg_burn_rate"), F.asc("service_name")).limit(limit)
-    return with_representatives(top, metrics, ["eb_health"]).select(
-        "service_name", "avg_burn_rate", "avg_eb_consumed", "avg_eb_left", "avg_error_rate", "eb_health"
-    ).orderBy(F.desc("avg_burn_rate"), F.asc("service_name"))
+    means = {"_consumed": "eb_actual_consumed_percent", "_left": "eb_left_percent", **_BURN["means"]}
+    return with_labels(metrics, _same(["eb_health"]), means=means, maxima=_BURN["maxima"]).select(
+        "service_name", _burn().alias("avg_burn_rate"), zero_if_null(F.col("_consumed")).alias("avg_eb_consumed"),
+        zero_if_null(F.col("_left")).alias("avg_eb_left"), zero_if_null(F.col("_error_rate")).alias("avg_error_rate"), "eb_health",
+    ).where("avg_burn_rate > 0").orderBy(F.desc("avg_burn_rate"), F.asc("service_name")).limit(limit)
 
 
 def top_by_volume(metrics: DataFrame, limit: int = 10) -> DataFrame:
@@ -274,14 +262,15 @@ def status_bands(metrics: DataFrame) -> DataFrame:
     takes the shared end of burn (<= 2 warning, <= 5 high risk) and the
     higher band the shared end of budget and score.
     """
+    healthy = _dimensions("health", HEALTHY)
     agg = _by_service(
         metrics,
         zero_if_null(burn_rate()).alias("avg_burn_rate"),
         zero_if_null(mean("eb_left_percent")).alias("avg_eb_left"),
-        _healthy_dimensions().alias("_dims"),
+        *(F.max(was).alias(name) for name, was in healthy.items()),
     )
     burn, left = F.col("avg_burn_rate"), F.col("avg_eb_left")
-    score = F.col("_dims") / F.lit(5.0) * F.lit(100.0)
+    score = _number(healthy) / F.lit(5.0) * F.lit(100.0)
     return agg.select(
         "service_name",
         "avg_burn_rate",

@@ -21,7 +21,7 @@ from budgetlens.functions.columns import (
     to_long,
     total,
 )
-from budgetlens.operators.representative import representatives
+from budgetlens.operators.labelled import with_labels
 from budgetlens.sources.tables import hours, minutes, trailing
 
 # Output columns of current_sli, in order.
@@ -44,20 +44,25 @@ SLI_COLUMNS = [
 ]
 
 
+#: The aggregates behind current_sli (all history): output column to fact column.
+SLI_MEANS = {
+    "avg_success_rate": "success_rate",
+    "avg_error_rate": "error_rate",
+    "avg_response_time": "avg_response_time",
+    "avg_response_time_p50": "percentile_50",
+    "avg_response_time_p95": "percentile_95",
+    "avg_response_time_p99": "percentile_99",
+}
+SLI_SUMS = {"_requests": "total_count", "_errors": "error_count"}
+SLI_MAXIMA = {"error_slo_target": "short_target_slo", "response_slo_target": "response_slo"}
+
+
 def sli_aggregates() -> list[Column]:
-    """Per-service aggregates behind current_sli (all history)."""
     return [
         F.max(TS).alias("last_update"),
-        mean("success_rate").alias("avg_success_rate"),
-        mean("error_rate").alias("avg_error_rate"),
-        mean("avg_response_time").alias("avg_response_time"),
-        mean("percentile_50").alias("avg_response_time_p50"),
-        mean("percentile_95").alias("avg_response_time_p95"),
-        mean("percentile_99").alias("avg_response_time_p99"),
-        total("total_count").alias("_requests"),
-        total("error_count").alias("_errors"),
-        F.max(num("short_target_slo")).alias("error_slo_target"),
-        F.max(num("response_slo")).alias("response_slo_target"),
+        *(mean(c).alias(name) for name, c in SLI_MEANS.items()),
+        *(total(c).alias(name) for name, c in SLI_SUMS.items()),
+        *(F.max(num(c)).alias(name) for name, c in SLI_MAXIMA.items()),
     ]
 
 
@@ -122,26 +127,14 @@ def slo_violations(metrics: DataFrame) -> DataFrame:
     )
 
 
-def budget_aggregates(rows: Column | None = None, prefix: str = "") -> list[Column]:
-    """Row count and sums over a window; ``rows`` limits the rows used."""
-    def only(c: str) -> Column:
-        return F.col(c) if rows is None else F.when(rows, F.col(c))
-
-    n = F.count(F.lit(1)) if rows is None else F.count_if(rows)
-    return [
-        n.alias(f"{prefix}_rows"),
-        F.sum(only("total_count")).alias(f"{prefix}_R"),
-        F.sum(only("error_count")).alias(f"{prefix}_E"),
-    ]
-
-
-def window_targets(window_rows: DataFrame, prefix: str) -> DataFrame:
-    """(service_name, ``<prefix>_target``): the representative error target over the window's rows."""
-    return representatives(window_rows, ["short_target_slo"], names={"short_target_slo": f"{prefix}_target"})
+def window_sums(prefix: str, rows: Column | None = None) -> dict[str, Column]:
+    """Row count, requests and errors of a window; ``rows`` tells which rows are in it (all by default)."""
+    of_window = {f"{prefix}_rows": F.lit(1), f"{prefix}_R": F.col("total_count"), f"{prefix}_E": F.col("error_count")}
+    return of_window if rows is None else {name: F.when(rows, c) for name, c in of_window.items()}
 
 
 def error_budget_columns(window_hours: int, prefix: str = "") -> list[Column]:
-    """error_budget's output columns from ``budget_aggregates`` and ``window_targets`` (same prefix).
+    """error_budget's output columns from ``window_sums`` and the window's target (same prefix).
 
     All are null for a service without rows in the window.
     """
@@ -166,7 +159,7 @@ def error_budget_columns(window_hours: int, prefix: str = "") -> list[Column]:
 
 
 def burn_window_columns(window_minutes: int, prefix: str = "") -> list[Column]:
-    """burn_rate_window's output columns from ``budget_aggregates`` and ``window_targets`` (same prefix)."""
+    """burn_rate_window's output columns from ``window_sums`` and the window's target (same prefix)."""
     present = F.col(f"{prefix}_rows") > 0
     R, E, target = F.col(f"{prefix}_R"), F.col(f"{prefix}_E"), F.col(f"{prefix}_target")
     actual = F.when(R != 0, E / R * F.lit(100.0)).otherwise(F.lit(0.0))
@@ -205,8 +198,7 @@ def error_budget(metrics: DataFrame, window_hours: int = 4, service: str | None
     window ends at ``as_of``, by default the table's latest timestamp.
     """
     df = _trailing(metrics, hours(window_hours), as_of, service)
-    agg = df.groupBy(F.col(SERVICE).alias("service_name")).agg(*budget_aggregates(prefix="w"))
-    agg = agg.join(window_targets(df, "w"), "service_name")
+    agg = with_labels(df, {"w_target": "short_target_slo"}, sums=window_sums("w"))
     return agg.select("service_name", *error_budget_columns(window_hours, "w"))
 
 
@@ -218,8 +210,7 @@ def burn_rate_window(metrics: DataFrame, window_minutes: int = 30, service: str
     by requests and is not multiplied by 100.
     """
     df = _trailing(metrics, minutes(window_minutes), as_of, service)
-    agg = df.groupBy(F.col(SERVICE).alias("service_name")).agg(*budget_aggregates(prefix="w"))
-    agg = agg.join(window_targets(df, "w"), "service_name")
+    agg = with_labels(df, {"w_target": "short_target_slo"}, sums=window_sums("w"))
     return agg.select("service_name", *burn_window_columns(window_minutes, "w"))
 
 
@@ -273,23 +264,17 @@ def service_summary(metrics: DataFrame, budget_hours: int = 4, burn_minutes: int
                     as_of=None) -> DataFrame:
     """One flat record per service: indicators, targets, compliance, budget and burn.
 
-    The all-history indicators and the window sums of the trailing error
-    budget and burn rate come out of a single grouped aggregate with
-    conditional aggregates; the two windows' representative targets are read
-    from the (pruned) window rows only.  ``eb_`` columns
+    The all-history indicators, the window sums of the trailing error budget
+    and burn rate and the two windows' representative targets come out of one
+    scan with conditional aggregates.  ``eb_`` columns
     are null for a service with no row in the budget window, ``br_`` columns
     for one with no row in the burn window.
     """
     in_budget = trailing(metrics, hours(budget_hours), as_of)
     in_burn = trailing(metrics, minutes(burn_minutes), as_of)
-    agg = metrics.groupBy(F.col(SERVICE).alias("service_name")).agg(
-        *sli_aggregates(),
-        *budget_aggregates(in_budget, "eb"),
-        *budget_aggregates(in_burn, "br"),
-    )
-    agg = agg.join(window_targets(metrics.where(in_budget), "eb"), "service_name", "left").join(
-        window_targets(metrics.where(in_burn), "br"), "service_name", "left"
-    )
+    agg = with_labels(
+        metrics, {"eb_target": "short_target_slo", "br_target": "short_target_slo"}, within={"eb_target": in_budget, "br_target": in_burn},
+        means=SLI_MEANS, sums={**SLI_SUMS, **window_sums("eb", in_budget), **window_sums("br", in_burn)}, maxima=SLI_MAXIMA)
     sli = sli_finish(agg)
     eb = [c.alias(f"eb_{name}") for c, name in zip(
         error_budget_columns(budget_hours, "eb"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.functions.columns import SERVICE, TS, mean, num
-from budgetlens.operators.representative import representatives
+from budgetlens.operators.labelled import with_labels
 from budgetlens.sources.tables import in_utc, in_window
 
 # Older report names of the fact columns, as (new column, old name).
@@ -159,14 +159,8 @@ def top_error_to_target_ratio(metrics: DataFrame, limit: int = 10) -> DataFrame:
 
 def high_budget_consumers(metrics: DataFrame, threshold: float = 80.0) -> DataFrame:
     """Services whose mean consumed error-budget percentage exceeds ``threshold``."""
-    consumed = (
-        metrics.groupBy(F.col(SERVICE).alias("service_name"))
-        .agg(mean("eb_consumed_percent").alias("avg_consumed"))
-        .where(F.col("avg_consumed") > F.lit(threshold))
-    )
-    labels = representatives(metrics, ["eb_health"], names={"eb_health": "health_status"})
-    return consumed.join(labels, "service_name").select("service_name", "avg_consumed", "health_status")
-
+    consumed = with_labels(metrics, {"health_status": "eb_health"}, means={"avg_consumed": "eb_consumed_percent"})
+    return consumed.where(F.col("avg_consumed") > F.lit(threshold)).select("service_name", "avg_consumed", "health_status")
 
 
 def late_points(metrics: DataFrame, late_hours: float = 24.0) -> DataFrame:

@@ -16,7 +16,7 @@ from budgetlens.functions.columns import (
     zero_if_null,
 )
 from budgetlens.operators.ordered import exact_percentiles
-from budgetlens.operators.representative import representatives
+from budgetlens.operators.labelled import with_labels
 from budgetlens.sources.tables import days, in_utc, in_window, resolve_as_of, trailing, window_start
 
 QUANTILES = [0.5, 0.95, 0.99]
@@ -146,18 +146,11 @@ def compare_services(metrics: DataFrame, watchlists: DataFrame) -> DataFrame:
     """
     names = watchlists.select(F.col("transaction_name").alias(SERVICE)).distinct()
     wanted = metrics.join(names, SERVICE, "left_semi")
-    stats = wanted.groupBy(SERVICE).agg(
-        mean("error_rate").alias("avg_error_rate"),
-        mean("avg_response_time").alias("avg_response_time"),
-        to_long(total("total_count")).alias("total_requests"),
-        to_long(total("error_count")).alias("total_errors"),
-    ).join(
-        representatives(
-            wanted, ["short_target_slo", "response_slo"], out=SERVICE,
-            names={"short_target_slo": "error_rate_target", "response_slo": "response_time_target"},
-        ),
-        SERVICE,
-    )
+    stats = with_labels(
+        wanted, {"error_rate_target": "short_target_slo", "response_time_target": "response_slo"},
+        means={"avg_error_rate": "error_rate", "avg_response_time": "avg_response_time"},
+        sums={"_requests": "total_count", "_errors": "error_count"}, out=SERVICE,
+    ).withColumns({"total_requests": to_long("_requests"), "total_errors": to_long("_errors")})
     return (
         watchlists.join(stats, on=watchlists["transaction_name"] == stats[SERVICE], how="inner")
         .select(
