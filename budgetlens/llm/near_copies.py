@@ -4,7 +4,9 @@ A text is the sequence of its word shingles, each labelled with how often it
 occurred before.  A sketch draws the few labelled shingles with the smallest
 hashes and keeps them in text order, so that it agrees only where the texts
 hold the same passages in the same order.  Texts that share a sketch are
-aligned.
+aligned.  A large group of variants of one text is not compared pair by pair:
+its texts are aligned with the most central one, and only those that differ
+from it in the same shingles are compared further.
 """
 
 from __future__ import annotations
@@ -28,8 +30,12 @@ _AT_ONCE = 1 << 21
 #: shingle more or less changes most of their longer sketches, or all.
 _SHORT = 40
 
-#: Texts of the largest undecided group that are compared with all others in the first turn.
-_FIRST_TURNS = 64
+#: Texts of a group that are all compared with each other; larger groups are divided first.
+_SMALL_GROUP = 16
+
+#: Sketches, and shingles in each, of what sets a text apart from the central one.  Texts 80 % alike share a third of
+#: these shingles or more, unless one of them is much closer to the central text.
+_DIFFERENCE_SKETCHES, _DIFFERENCE_LENGTH = 60, 2
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,19 +125,36 @@ def aligned_share(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
 
 
 def _align(size: int, similarity: float):
+    """Whether two texts are near-copies and, where ``divide`` is set, the shingles that only one of them has."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            near, apart, divide = [], [], batch.column("divide").to_pylist()
             for i, j, data, offsets in text_slices(batch.column("text_a")):
                 a, a_from, _ = _shingles(data, offsets, size)
                 for k, end, data, offsets in text_slices(batch.column("text_b").slice(i, j - i)):
                     b, b_from, _ = _shingles(data, offsets, size)
-                    keep += [aligned_share(a[a_from[d]:a_from[d + 1]], b[b_from[d - k]:b_from[d - k + 1]], similarity) >= similarity
-                             for d in range(k, end)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                    for d in range(k, end):
+                        one, other = a[a_from[d]:a_from[d + 1]], b[b_from[d - k]:b_from[d - k + 1]]
+                        near.append(aligned_share(one, other, similarity) >= similarity)
+                        apart.append(np.setxor1d(one, other, assume_unique=True).view(np.int64) if divide[i + d] else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(near, pa.bool_()), pa.array(apart, pa.list_(pa.int64()))], ["a", "b", "near", "apart"])
     return run
 
 
+def _sketch_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketches of what sets text a apart within the group around text b."""
+    draws = mix(np.arange(1, _DIFFERENCE_SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
+    for batch in batches:
+        group = mix(batch.column("b").to_numpy().astype(np.uint64))
+        ends = np.cumsum(batch.column("own").value_lengths().to_numpy(zero_copy_only=False))
+        shingles = batch.column("own").flatten().to_numpy().view(np.uint64)
+        sketches = [_sketches(shingles[i:j], draws, _DIFFERENCE_LENGTH) ^ g for i, j, g in zip([0, *ends[:-1]], ends, group)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column("a").to_numpy(), _DIFFERENCE_SKETCHES)), pa.array(np.concatenate(sketches or [shingles]).view(np.int64))], ["a", "sketch"])
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int = 20, length: int = 5) -> DataFrame:
     """The class of near-copies of every document: columns doc_id and class_id, the smallest doc_id of the class.
 
@@ -145,11 +168,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     probability.  In the texts with a sketch in common, each is
     compared with one of them, drawn anew for every sketch, first with the one
     it shares most sketches with, and then, if still apart, with the others.
-    Where such texts are still in several classes, they are compared with the
-    one among them that shares most sketches with any text, then with the next
-    one, for as long as that finds new links.  In the end, all pairs with a
-    sketch in common that are still in two classes are compared, so no link
-    depends on which texts were picked before.
+    Where such texts are still in several classes, small groups are compared
+    pair by pair.  In large ones, each text is aligned with the one that shares
+    most sketches with any text.  Two variants of it are near-copies of each
+    other only if they are both close to it or differ from it in the same
+    shingles, so texts that share a sketch of these differences form the next,
+    smaller groups, until none is left.
 
     Texts without words are copies of nothing.  Rows with a null doc_id have a
     null class.  Rows that repeat a doc_id count as one document.
@@ -173,10 +197,14 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     classes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("class", F.col("node")), "classes")
     paired = written(texts.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "paired-texts")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def aligned(pairs: DataFrame) -> DataFrame:
         text_of = lambda c: paired.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-        both = written(pairs.select("a", "b"), "candidates").join(text_of("a"), "a").join(text_of("b"), "b")
-        return written(both.select("a", "b", "text_a", "text_b").mapInArrow(_align(size, similarity), "a long, b long").distinct(), "linked")
+        both = written(pairs.select("a", "b", "divide"), "candidates").join(text_of("a"), "a").join(text_of("b"), "b")
+        both = both.select("a", "b", "divide", "text_a", "text_b")
+        return written(both.mapInArrow(_align(size, similarity), "a long, b long, near boolean, apart array<long>"), "aligned")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return aligned(pairs.withColumn("divide", F.lit(False))).where("near")
 
     def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         class_of = lambda c: classes.select(F.col("node").alias(c), F.col("class").alias(f"class_{c}"))
@@ -191,45 +219,36 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
     classes = merged(classes, linked(best))
     classes = merged(classes, linked(apart(pairs.join(best, ["a", "b"], "left_anti"), classes)))
 
-    def placed(sketched: DataFrame, *columns: str) -> DataFrame:
-        classed = sketched.join(classes.withColumnRenamed("node", "a"), "a")
-        return classed.select("a", "class", *columns, F.explode("sketches").alias("sketch"))
-
-    def undecided(rows: DataFrame) -> DataFrame:
-        groups = rows.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n"))
-        return rows.join(groups.where("low < high").select("sketch", "n"), "sketch")
-
-    # the text that the others were made from shares sketches with most of them
-    open_texts = written(
-        undecided(placed(distinct.select(F.col("doc_id").alias("a"), "shingles", "sketches"), "shingles"))
-        .groupBy("a").agg(F.collect_list("sketch").alias("sketches"), F.sum("n").alias("reach"), F.first("shingles").alias("shingles")), "open-texts")
-    before = None
-    while True:
-        rows = written(undecided(placed(open_texts, "reach")).drop("n"), "open-groups")
-        free = rows if before is None else rows.join(before, "sketch").where("(reach, a) < (last_reach, last)")
-        centres = written(free.groupBy("sketch").agg(F.max(F.struct("reach", "a", "class")).alias("top")).select(
-            "sketch", F.col("top.reach").alias("last_reach"), F.col("top.a").alias("last"), F.col("top.class").alias("last_class")), "centres")
-        more = linked(rows.join(centres, "sketch").where("class != last_class").select("a", F.col("last").alias("b")).distinct())
-        if more.isEmpty():
-            break
-        before, classes = centres.drop("last_class"), merged(classes, more)
-
-    # the pairs left: a growing share of the texts meets all others, and links found early spare later pairs
-    low, share = -(1 << 63), None
-    while low < 1 << 63:
-        rows = written(undecided(placed(open_texts, "shingles")).withColumn("turn", F.xxhash64("a")), "open-groups")
-        largest = rows.agg(F.max("n")).first()[0]
-        if largest is None:
-            break
-        share = min(1.0, _FIRST_TURNS / largest if share is None else share * 8)
-        high = 1 << 63 if share == 1.0 else int(share * 2 ** 64) - (1 << 63)
-        now = rows.where(F.col("turn").between(low, high - 1)).select(
-            "sketch", F.col("a").alias("b"), F.col("class").alias("class_b"), F.col("shingles").alias("shingles_b"), F.col("turn").alias("turn_b"))
-        close = F.least("shingles", "shingles_b") >= similarity * F.greatest("shingles", "shingles_b")
-        more = linked(rows.join(now, "sketch").where("class != class_b and (turn, a) > (turn_b, b)").where(close).select("a", "b").distinct())
-        low = high
-        if not more.isEmpty():
-            classes = merged(classes, more)
+    def undecided(placed: DataFrame) -> DataFrame:
+        """Members (sketch, a) of the groups that hold several classes, with class, group size n and the sum of a text's group sizes."""
+        classed = placed.join(classes.withColumnRenamed("node", "a"), "a")
+        groups = classed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n"))
+        members = written(classed.join(groups.where("low < high").select("sketch", "n"), "sketch"), "open-groups")
+        return members.join(members.groupBy("a").agg(F.sum("n").alias("reach")), "a")
+
+    paired_sketches = distinct.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    def distinguished(compared: DataFrame) -> DataFrame:
+        """Groups of texts that differ from a central one in the same shingles, leaving out those that most texts around it differ in."""
+        divided = compared.where("size(apart) > 0").select("a", "b", "apart")
+        sizes = divided.groupBy("b").agg(F.count(F.lit(1)).alias("texts"))
+        usual = divided.select("b", F.explode("apart").alias("shingle")).groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("n"))
+        usual = written(usual.join(sizes, "b").where("2 * n > texts").groupBy("b").agg(F.collect_list("shingle").alias("usual")), "usual-differences")
+        own = divided.join(usual, "b", "left").select("a", "b", F.array_except("apart", F.coalesce("usual", F.array().cast("array<long>"))).alias("own"))
+        return own.where("size(own) > 0").mapInArrow(_sketch_differences, "a long, sketch long")
+
+    members = undecided(paired_sketches.select(F.col("doc_id").alias("a"), F.explode("sketches").alias("sketch")).distinct())
+    while not members.isEmpty():
+        small, large = members.where(F.col("n") <= _SMALL_GROUP), members.where(F.col("n") > _SMALL_GROUP)
+        others = small.select("sketch", F.col("a").alias("b"), F.col("class").alias("class_b"))
+        within = small.join(others, "sketch").where("a < b and class != class_b").select("a", "b", F.lit(False).alias("divide"))
+        # the text that the others were made from shares sketches with most of them
+        centres = large.groupBy("sketch").agg(F.max(F.struct("reach", "a")).alias("top")).select("sketch", F.col("top.a").alias("b"))
+        around = large.join(centres, "sketch").where("a != b").select("a", "b", F.lit(True).alias("divide"))
+        compared = aligned(within.union(around).groupBy("a", "b").agg(F.max("divide").alias("divide")))
+        links = compared.where("near")
+        if not links.isEmpty():
+            classes = merged(classes, links)
+        members = undecided(distinguished(compared).distinct())
     found = contents.join(classes, "node", "left").select("content", "check", F.coalesce("class", "node").alias("class"))
     found = written(found, "content-classes")
     return sketches.join(found, ["content", "check"], "left").select(
