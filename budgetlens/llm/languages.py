@@ -153,6 +153,12 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Documents with an identified language, learned from the labelled ones; a missing lang is filled in."""
-    found = with_language(docs, fit_language_filters(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents with an identified language, learned from the labelled ones; a missing lang is filled in.
+
+    All columns of the documents are kept as they are, also those named
+    lang_pred or lang_score.
+    """
+    aside = {c: f"_own_{c}" for c in docs.columns if c in ("lang_pred", "lang_score")}
+    found = with_language(docs.withColumnsRenamed(aside), fit_language_filters(docs)).where(F.col("lang_pred") != UNKNOWN)
+    found = found.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "lang_score")
+    return found.withColumnsRenamed({own: c for c, own in aside.items()}).select(*docs.columns)

@@ -51,6 +51,12 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _fits_byte(digits: str) -> bool:
+    """Whether a number is at most 255, however many zeros it starts with."""
+    rest = digits.lstrip("0")
+    return len(rest) < 4 and int(rest or 0) < 256
+
+
 def well_formed_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans in their usual form: leftmost, not overlapping within a kind, ordered by kind and start."""
     spans = []
@@ -61,7 +67,7 @@ def well_formed_spans(text: str) -> list[tuple[str, int, int]]:
             found = _NEXT_EMAIL.match(text, found.end()) or _EMAIL.search(text, found.end())
     numbers = [(m.span(), _digits(m[0])) for m in _CARD.finditer(text)]
     if "." in text:
-        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(_fits_byte(p) for p in m[0].split("."))]
     spans += [("card", *span) for span, digits in numbers if 16 <= len(digits) <= 19 and passes_luhn(digits)]
     if "+" in text:
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]

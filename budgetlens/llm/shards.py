@@ -36,8 +36,9 @@ def stratified_shards(docs: DataFrame, shards: int = 8, seed: int = 17, parts: i
     """Assign every document to one of ``shards`` shards of the same mixture of sources.
 
     The rows of each source are shuffled by a seeded hash and ranked.  A row's
-    fractional rank, (rank + 1/2) / rows of the source, spreads every source
-    evenly over 0 to 1.  All rows are sorted by it and cut into equal runs, so
+    fractional rank, (rank + offset) / rows of the source, spreads every source
+    evenly over 0 to 1.  The offset is a seeded hash of the source between 0
+    and 1, so that sources of few rows do not all meet in the middle.  All rows are sorted by it and cut into equal runs, so
     shard sizes differ by one row at most and each source has its share of
     every shard, give or take one row per cut and source.
 
@@ -59,7 +60,8 @@ def stratified_shards(docs: DataFrame, shards: int = 8, seed: int = 17, parts: i
     rows = rows.withColumn("_part", F.pmod("_draw", F.lit(parts)))
     ties = [F.col("doc_id"), F.col("size"), F.col("text_crc32")]
     ranked = _positions(rows, ["_source"], "_part", [F.col("_draw"), *ties], "_rank")
-    ranked = ranked.withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_rows")).drop("_part", "_rows")
+    offset = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(1 << 20)) / float(1 << 20)
+    ranked = ranked.withColumn("_fraction", (F.col("_rank") + offset) / F.col("_rows")).drop("_part", "_rows")
     ranked = ranked.withColumn("_part", F.floor(F.col("_fraction") * parts)).withColumn("_all", F.lit(0))
     placed = _positions(ranked, ["_all"], "_part", [F.col("_fraction"), F.col("_source"), *ties], "_position")
     shard = F.expr(f"(_position * {shards}) div _rows")

@@ -243,3 +243,25 @@ def test_operators_take_empty_tables(spark, documents):
     for result in (stratified_shards(none), remove_repeated_spans(none), near_copies(none), with_personal_data(none),
                    keep_known_languages(none), score_texts(none, fit_language_model(none)), score_texts(documents, fit_language_model(none))):
         assert result.count() in (0, documents.count())
+
+
+def test_small_sources_are_spread_over_all_shards(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "concat('t', id) text", "if(id % 2 = 0, 'large', concat('s', id)) source")
+    rows = stratified_shards(docs, shards=8, parts=16).collect()
+    large = Counter(r.shard for r in rows if r.source == "large")
+    assert Counter(r.shard for r in rows) == dict.fromkeys(range(8), 500)
+    assert all(200 < large[k] < 300 for k in range(8))
+
+
+def test_numbers_of_any_length_are_read():
+    # made-up addresses with thousands of digits
+    zeros, ones = "0" * 6000, "1" * 6000
+    assert well_formed_spans(f"x {zeros}1.1.2.3 {ones}.1.2.3") == [("ip", 2, 6009)]
+    assert well_formed_spans(f"{zeros}.{zeros}.{zeros}.{zeros}") == [("ip", 0, 24003)]
+
+
+def test_known_languages_keep_columns_of_the_same_name(spark):
+    rows = [(i, text, lang, i, "mine") for i, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), ("the dog", None), ("42", "en")] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_score long, lang_pred string")
+    kept = keep_known_languages(docs).collect()
+    assert sorted((r.doc_id, r.lang_score, r.lang_pred) for r in kept) == [(i, i, "mine") for i in range(12) if i % 4 != 3]
