@@ -242,9 +242,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
         others = small.select("sketch", F.col("a").alias("b"), F.col("class").alias("class_b"))
         within = small.join(others, "sketch").where("a < b and class != class_b").select("a", "b", F.lit(False).alias("divide"))
         # the text that the others were made from shares sketches with most of them
-        centres = large.groupBy("sketch").agg(F.max(F.struct("reach", "a")).alias("top")).select("sketch", F.col("top.a").alias("b"))
-        around = large.join(centres, "sketch").where("a != b").select("a", "b", F.lit(True).alias("divide"))
-        compared = aligned(within.union(around).groupBy("a", "b").agg(F.max("divide").alias("divide")))
+        centres = large.groupBy("sketch").agg(F.max(F.struct("reach", "a")).alias("top"))
+        around = written(large.join(centres, "sketch").select("a", "top").distinct(), "central-texts")
+        highest = around.groupBy("a").agg(F.max("top").alias("top"))
+        against = lambda texts, divide: texts.select("a", F.col("top.a").alias("b"), F.lit(divide).alias("divide")).where("a != b")
+        pairs = within.union(against(around, False)).union(against(highest, True))
+        compared = aligned(pairs.groupBy("a", "b").agg(F.max("divide").alias("divide")))
         links = compared.where("near")
         if not links.isEmpty():
             classes = merged(classes, links)
