@@ -31,7 +31,7 @@ _AT_ONCE = 1 << 21
 _SHORT = 40
 
 #: Texts of a group that are all compared with each other; larger groups are divided first.
-_SMALL_GROUP = 16
+_SMALL_GROUP = 32
 
 #: Sketches, and shingles in each, of what sets a text apart from the central one.  Texts 80 % alike share a third of
 #: these shingles or more, unless one of them is much closer to the central text.
