@@ -25,7 +25,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 #: Longest piece, in bytes, that is merged together with others.
 _SHORT = 64
 #: Pieces whose ids a task remembers.
-_REMEMBERED = 250_000
+_REMEMBERED = 600_000
 
 
 def _byte_characters() -> dict[str, int]:
