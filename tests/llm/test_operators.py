@@ -16,7 +16,7 @@ import corpus_pipeline
 from budgetlens.llm import main_text
 from budgetlens.llm.benchmark_overlap import drop_contaminated, with_benchmark_matches
 from budgetlens.llm.byte_pairs import BytePairs, with_token_ids
-from budgetlens.llm.language_model import fit_language_model, sample_predictive, score_texts
+from budgetlens.llm.language_model import fit_language_model, score_texts
 from budgetlens.llm.languages import fit_language_filters, keep_known_languages, with_language
 from budgetlens.llm.main_text import with_main_text
 from budgetlens.llm.near_copies import drop_near_copies, near_copies
@@ -177,8 +177,8 @@ def test_language_model_counts_and_held_out_likelihood(spark):
     train = docs.where("doc_id < 250")
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     rows = [(i, (text or "").translate(lower)) for i, text in rows]
-    for symbols, frequent in ((1024, 1 << 18), (8, 12)):
-        model = fit_language_model(train, symbols=symbols, frequent=frequent)
+    for frequent in (1 << 18, 12, 0):
+        model = fit_language_model(train, frequent=frequent)
         scored = {r.doc_id: r for r in score_texts(docs, model).collect()}
         counts = Counter(t for i, text in rows[:250] for t in [*text.split(), None])
         n, kinds = sum(counts.values()), len(counts)
@@ -191,9 +191,64 @@ def test_language_model_counts_and_held_out_likelihood(spark):
     assert held[0] > 0.6 * held[1]
 
 
-def test_predictive_probabilities_sum_to_one():
-    drawn = sample_predictive(np.array([0, 1, 5, 8]), np.array([5, 1, 90, 2]), 3, 1, 20, 0.8, 1.0)
-    assert np.allclose(drawn.sum(axis=1), 1) and (drawn > 0).all() and drawn[1, 2] > 0.9
+def plain_predictive(texts: list[list[str]], discount: float = 0.8, strength: float = 1.0, sweeps: int = 400):
+    """A plain sampler that moves one customer at a time: probability of a word after another, averaged over its seatings."""
+    draw, kinds = random.Random(8), {w for t in texts for w in t} | {None}
+    seats: dict = defaultdict(list)  # (restaurant, dish) -> customers at each table; the parent is "top"
+
+    def share(w):
+        served, tables = sum(seats["top", w]), len(seats["top", w])
+        total, opened = (sum(f(seats["top", v]) for v in kinds) for f in (sum, len))
+        return (served - discount * tables + (strength + discount * opened) / (len(kinds) + 1)) / (strength + total)
+
+    def left_open(u):
+        return strength + discount * sum(len(seats[u, w]) for w in kinds)
+
+    def sit(u, w, opens):
+        tables = seats[u, w]
+        at = draw.choices(range(len(tables) + 1), [n - discount for n in tables] + [opens])[0]
+        tables[at:at + 1] = [tables[at] + 1] if at < len(tables) else [1]
+        return at == len(tables) - 1 and tables[at] == 1
+
+    def leave(u, w):
+        tables = seats[u, w]
+        at = draw.choices(range(len(tables)), tables)[0]
+        tables[at] -= 1
+        return not tables[at] and tables.pop(at) == 0
+
+    def top_open():
+        return (strength + discount * sum(len(seats["top", v]) for v in kinds)) / (len(kinds) + 1)
+
+    customers = [pair for t in texts for pair in zip([None, *t], [*t, None])]
+    average: Counter = Counter()
+    for sweep in range(sweeps):
+        for u, w in customers:
+            if sweep and leave(u, w):
+                leave("top", w)
+            if sit(u, w, left_open(u) * share(w)):
+                sit("top", w, top_open())
+        if sweep >= sweeps // 4:
+            for u, w in set(customers) | {(u, w) for u in kinds for w in kinds}:
+                own = sum(seats[u, w]) - discount * len(seats[u, w])
+                average[u, w] += (own + left_open(u) * share(w)) / (strength + sum(sum(seats[u, v]) for v in kinds)) / (sweeps - sweeps // 4)
+    return average
+
+
+def test_language_model_agrees_with_a_plain_sampler(spark):
+    draw = random.Random(9)
+    texts = [["a", "b"] * draw.randrange(1, 4) + draw.choices("abcde", [8, 4, 2, 1, 1], k=6) for _ in range(12)]
+    expected = plain_predictive(texts)
+    schema = "doc_id long, text string"
+    model = fit_language_model(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], schema), sweeps=6, samples=64)
+    kinds = [None, *"abcde"]
+    pairs = [(u, w) for u in kinds[1:] for w in kinds[1:]]
+    scored = {r.doc_id: r.score for r in score_texts(spark.createDataFrame([(i, f"{u} {w}") for i, (u, w) in enumerate(pairs)], schema), model).collect()}
+    for i, (u, w) in enumerate(pairs):
+        plain = sum(math.log10(expected[p]) for p in ((None, u), (u, w), (w, None)))
+        assert abs(scored[i] - plain) < 0.2, (u, w, scored[i], plain)
+    # with the unseen word, the probabilities of all that can follow a word make one
+    ends = {r.doc_id: r.score for r in score_texts(spark.createDataFrame([(0, None), *((k, w) for k, w in enumerate("abcde", 1)), (6, "zz")], schema), model).collect()}
+    assert all(math.isfinite(s) and s < 0 for s in ends.values())
 
 
 def test_main_text_on_held_out_layouts(spark):
