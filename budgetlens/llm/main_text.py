@@ -8,6 +8,7 @@ all its descendants with it, so no choice contradicts another.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import cache
 from html import unescape
@@ -24,11 +25,13 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][^\s/>]*|)((?:[^>\"']|
 _WORDS = re.compile(r"[a-z]+")
 
 #: Elements whose content is not text of the page.
-_SKIPPED = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "button", "math", "object"}
+_SKIPPED = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "button", "object",
+            "annotation", "annotation-xml"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that flow inside a block; all others start and end one.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
-           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+           "math", "semantics", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "munder", "munderover"}
 #: What an opening tag closes, up to the nearest container.
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr"}),
            "th": ({"td", "th"}, {"tr"})}
@@ -53,9 +56,11 @@ class Page:
 
 
 def parse(html: str) -> Page:
-    """Read a page leniently: unclosed and stray tags never fail."""
-    page, stack, parts, links, skip_to = Page(), [0], [], 0, 0
-    inline: list[str] = []
+    """Read a page leniently: unclosed and stray tags never fail, and take no longer than others."""
+    page, stack, parts, in_link = Page(), [0], [], False
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where in the stack the open elements of each name are
+    never_closed: set[str] = set()
+    at, last_tag_end = 0, html.rfind(">")
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
@@ -63,15 +68,23 @@ def parse(html: str) -> Page:
             page.blocks.append((stack[-1], text))
         parts.clear()
 
-    for token in _TOKEN.finditer(html):
-        if token.start() < skip_to:
-            continue
-        tag = token[2]
+    def close(place: int) -> None:
+        while len(stack) > place:
+            places[page.tags[stack.pop()]].pop()
+
+    def innermost(tags: set[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
+
+    while at < len(html):
+        token = _TOKEN.match(html, at) if at <= last_tag_end else None
+        text = token[0] if token else html[at:]
+        at += len(text)
+        tag = token[2] if token else None
         if tag is None:
-            if not token[0].startswith("<!--"):
-                parts.append(token[0])
-                if "a" in inline:
-                    page.links[stack[-1]] += len(token[0])
+            if not text.startswith("<!--"):
+                parts.append(text)
+                if in_link:
+                    page.links[stack[-1]] += len(text)
             continue
         tag = tag.lower()
         if not tag or token[1] in ("!", "?"):
@@ -79,32 +92,30 @@ def parse(html: str) -> Page:
         if tag in _INLINE:
             if tag == "br":
                 parts.append(" ")
-            elif token[1]:
-                if tag in inline:
-                    inline.remove(tag)
-            elif tag not in _VOID and tag == "a" and "a" not in inline:
-                inline.append(tag)
+            elif tag == "a":
+                in_link = not token[1]
             continue
-        if token[1]:
-            at = next((k for k in range(len(stack) - 1, 0, -1) if page.tags[stack[k]] == tag), 0)
-            flush()
-            del stack[at or len(stack):]
+        if tag in _SKIPPED:  # leaves the block around it whole
+            if not token[1]:
+                end = None if tag in never_closed else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+                if end:
+                    at = end.end()
+                else:
+                    never_closed.add(tag)
+                    at = len(html) if tag in ("script", "style") else at
             continue
         flush()
-        if tag in _SKIPPED:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, token.end())
-            skip_to = end.end() if end else (len(html) if tag in ("script", "style") else token.end())
+        if token[1]:
+            if places[tag]:
+                close(places[tag][-1])
             continue
         if tag in _VOID or tag in ("html", "body", "head"):
             continue
-        inline.clear()
+        in_link = False
         closes, until = _CLOSES.get(tag, ({"p"}, set()))
-        for k in range(len(stack) - 1, 0, -1):
-            if page.tags[stack[k]] in closes:
-                del stack[k:]
-                if tag != "tr":
-                    break
-            elif page.tags[stack[k]] in until:
+        while (place := innermost(closes)) > innermost(until):
+            close(place)
+            if tag != "tr":
                 break
         words = set(_WORDS.findall(" ".join(re.findall(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", token[3], re.I)).lower())) | {tag}
         page.tags.append(tag)
@@ -112,6 +123,7 @@ def parse(html: str) -> Page:
         page.main.append(len(words & _MAIN))
         page.aside.append(len(words & _ASIDE))
         page.links.append(0)
+        places[tag].append(len(stack))
         stack.append(len(page.tags) - 1)
     flush()
     return page
@@ -245,7 +257,8 @@ def with_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataF
     """Add text, the main text of the whole html of each row; a null page has an empty one.
 
     Character references are decoded and white space inside a block becomes
-    one space.  An existing column text is replaced.
+    one space.  An existing column text is replaced.  Repeated rows get equal
+    texts, pages of any length are read whole, and an empty table stays empty.
     """
     sent = pages.sparkSession.sparkContext.broadcast(model or fit_page_model())
 

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 _TILE = "dim int, ids binary, vectors binary"
 #: Queries of a tile that are compared at once.
 _QUERIES = 256
+#: Numbers that are subtracted at once where pairs are computed from the original vectors.
+_NUMBERS = 1 << 22
+#: Vectors in each part of the candidates.
+_PART_ROWS = 100_000
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +66,9 @@ def nearest_in_tile(ids: np.ndarray, queries: np.ndarray, others: np.ndarray, ca
         worst = np.where(own, np.inf, distance + error)
         limit = np.partition(worst, min(k, worst.shape[1]) - 1, axis=1)[:, min(k, worst.shape[1]) - 1]
         query, other = np.nonzero((distance - error <= limit[:, None]) & ~own)
-        exact = np.sqrt(((part[query] - candidates[other]) ** 2).sum(axis=1))
+        exact, run = np.empty(len(query)), max(_NUMBERS // queries.shape[1], 1)
+        for j in range(0, len(query), run):  # many equal vectors leave many pairs
+            exact[j:j + run] = np.sqrt(((part[query[j:j + run]] - candidates[other[j:j + run]]) ** 2).sum(axis=1))
         order = np.lexsort((others[other], exact, query))
         query, other, exact = query[order], other[order], exact[order]
         first = np.searchsorted(query, query)
@@ -82,7 +88,7 @@ def _search(k: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, query_blocks: int = 8, parts: int = 48) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, query_blocks: int = 8, parts: int | None = None) -> DataFrame:
     """The ``k`` nearest other vectors of every row for which ``is_query`` holds, by Euclidean distance.
 
     Returns query_id, rank (from 1), vec_id and score, the distance in double
@@ -92,8 +98,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, query_
     Rows with a null id or embedding, a null or non-finite component or only
     zeros take no part, and vectors are compared with those of equal length.
     Queries are packed into ``query_blocks`` runs of tiles, each sent to all of
-    the ``parts`` that hold the candidates.
+    the ``parts`` that hold the candidates: 48, or more for over 4.8 million
+    rows.  An empty table gives an empty result; repeated rows of one vec_id
+    are one query, and never its own neighbours.
     """
+    parts = parts or max(48, -(-vectors.count() // _PART_ROWS))
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), is_query.alias("_query"))
     rows = rows.where("id is not null and vector is not null")
     candidates = rows.select("id", "vector").mapInArrow(_tiles, _TILE).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))

@@ -6,6 +6,8 @@ import math
 import os
 import random
 import re
+import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -20,7 +22,7 @@ from budgetlens.llm.language_model import fit_language_model, score_texts
 from budgetlens.llm.languages import fit_language_filters, keep_known_languages, with_language
 from budgetlens.llm.main_text import with_main_text
 from budgetlens.llm.near_copies import drop_near_copies, near_copies
-from budgetlens.llm.neighbours import nearest_neighbours
+from budgetlens.llm.neighbours import nearest_in_tile, nearest_neighbours
 from budgetlens.llm.personal_data import redact_personal_data, well_formed_spans, with_personal_data
 from budgetlens.llm.repeated_spans import remove_repeated_spans
 from budgetlens.llm.shards import stratified_shards
@@ -266,6 +268,31 @@ def test_main_text_on_held_out_layouts(spark):
     assert [r.text for r in rows] == ["", "", "plain", "a é b\n\nc", "deep", "x", "y"]
 
 
+def test_blocks_stay_whole_around_what_is_left_out():
+    read = lambda html: [text for _, text in main_text.parse(html).blocks]
+    assert read("<p>Let <math><mi>x</mi><annotation>TeX</annotation></math> be <button>no</button>small<script>a<b '</script>.<p>It's") == ["Let x be small.", "It's"]
+    assert read("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<ul><li>e</ul><li>f</ul>g") == list("abcdefg")
+    page = main_text.parse("<ul><li>a<ul><li>b</ul><li>c</ul>")
+    assert page.tags == ["html", "ul", "li", "ul", "li", "li"] and page.parents == [-1, 0, 1, 2, 3, 1]
+
+
+@pytest.mark.parametrize("html", ["<div>" * 50_000, "<button>" * 50_000, "<p" * 50_000, "<div></b></i></x>" * 20_000, "<ul>" + "<div>" * 25_000 + "<li></li>" * 25_000])
+def test_thousands_of_open_tags_are_read_quickly(html):
+    start = time.process_time()
+    main_text.parse(html + "end")
+    assert time.process_time() - start < 10
+
+
+def test_many_equal_vectors_are_compared_in_little_memory():
+    ids, same = np.arange(10_000), np.ones((10_000, 64))
+    tracemalloc.start()
+    query, found, distance = nearest_in_tile(ids[:100], same[:100], ids, same, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[:10].tolist() == list(range(1, 11)) and not distance.any() and len(query) == 1000
+    assert peak < 300 << 20
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(400, 12)).astype(np.float32)
