@@ -120,6 +120,17 @@ def _seating(discount: float, seed: int, samples: int):
     return run
 
 
+def _parent_seating(kinds: int, discount: float, strength: float, seed: int, samples: int):
+    """Add the parent's tables to rows (word, n, opened, served); its customers are the tables served elsewhere."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, served = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 3))
+            opens, share = np.full(len(words), strength + discount * (kinds - 1)), np.full(len(words), 1 / (kinds + 1))
+            tables = seat_customers(words.view(np.uint64), served.astype(np.int64), opens, share, discount, seed, samples)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], ["word", "n", "opened", "served", "tables"])
+    return run
+
+
 def _most_frequent(counted: DataFrame, limit: int) -> Column:
     """Condition on n that holds for the most frequent rows, ``limit`` at most."""
     # counts in steps of 2 %: a few hundred levels tell from which one on the rows are few enough
@@ -177,29 +188,31 @@ def fit_language_model(docs: DataFrame, frequent: int = 1 << 18, sweeps: int = 3
     texts = docs.select(F.col("text").cast("string").alias("text"))
     pairs = written(texts.mapInArrow(_count_pairs, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n")), "word-pairs")
     single = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
-    seated, often = pairs.where("n > 1").withColumn("tables", F.lit(1.0)), None
+    seated = pairs.where("n > 1").withColumn("tables", F.lit(1.0))
+    # every pair has one table at least; only what repeated pairs have beyond that changes
+    least = written(_tables_by_word(pairs.withColumn("tables", F.lit(1.0))), "word-tables")
+    often, kinds, words = _most_frequent(least, frequent), least.count(), least
     for sweep in range(sweeps + 1):
-        # the parent's customers are the tables of all other restaurants
-        words = written(_tables_by_word(single.unionByName(seated)), "word-tables")
-        often = _most_frequent(words, frequent) if often is None else often
-        sums = words.agg(F.sum("n").alias("n"), F.count("n").alias("kinds"), F.sum("served").alias("served")).first()
-        kinds, served = sums.kinds, sums.served or 0.0
-        top = words.select(F.lit(0).cast("long").alias("context"), "word", F.floor("served").alias("n"), F.lit(strength + discount * (kinds - 1)).alias("opens"), F.lit(1 / (kinds + 1)).alias("share"))
-        top = written(top.mapInArrow(_seating(discount, 100 + sweep, samples), "context long, word long, n long, tables double").select("word", "tables"), "parent-tables")
-        spare = (strength + discount * (top.agg(F.sum("tables")).first()[0] or 0.0)) / (kinds + 1)
+        words = written(words.mapInArrow(
+            _parent_seating(kinds, discount, strength, 100 + sweep, samples), "word long, n long, opened double, served double, tables double"), "word-shares")
+        sums = words.agg(*(F.sum(c).alias(c) for c in ("n", "served", "tables"))).first()
+        served, spare = sums.served or 0.0, (strength + discount * (sums.tables or 0.0)) / (kinds + 1)
         share = (F.col("served") - discount * F.col("tables") + spare) / (strength + served)
-        totals = written(words.join(top, "word").select("word", "n", (strength + discount * F.col("opened")).alias("open"), share.alias("share")), "word-shares")
+        totals = words.select("word", "n", (strength + discount * F.col("opened")).alias("open"), share.alias("share"))
         if sweep < sweeps:
             drawn = _with_totals(_with_totals(seated, totals, often, "context", "open"), totals, often, "word", "share")
             drawn = drawn.select("context", "word", "n", (F.col("open") - discount * F.col("tables")).alias("opens"), "share")
             seated = written(drawn.mapInArrow(_seating(discount, sweep, samples), "context long, word long, n long, tables double"), "seated-pairs")
+            more = _tables_by_word(seated.where("tables > 1").withColumn("tables", F.col("tables") - 1)).select("word", F.col("opened").alias("o"), F.col("served").alias("s"))
+            words = least.join(more, "word", "left").select(
+                "word", "n", (F.col("opened") + F.coalesce("o", F.lit(0.0))).alias("opened"), (F.col("served") + F.coalesce("s", F.lit(0.0))).alias("served"))
     unseen = math.log10(spare / (strength + served))
     by_word = totals.select(
         F.col("word").alias("key"), "n", F.lit(True).alias("is_word"),
         (F.log10("share") - unseen + F.log10(F.col("open") / (strength + F.col("n")))).alias("score"))
     together = _with_totals(_with_totals(single.unionByName(seated), totals, often, "context", "open"), totals, often, "word", "share")
     more = F.log10(1 + (F.col("n") - discount * F.col("tables")) / (F.col("open") * F.col("share")))
-    effects = written(by_word.unionByName(together.select(_pair_key().alias("key"), "n", F.lit(False).alias("is_word"), more.alias("score"))), "word-effects")
+    effects = written(by_word.unionByName(together.select(_pair_key().alias("key"), "n", F.lit(False).alias("is_word"), more.alias("score"))).withColumn("score", F.col("score").cast("float")), "word-effects")
     return LanguageModel(effects, _most_frequent(effects, frequent), int(sums.n or 0), kinds, unseen)
 
 
