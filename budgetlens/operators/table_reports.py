@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ LEGACY_NAMES = [
     ("response_slo", "target_response_slo_sec"),
 ]
 
+#: Numbers of 64 bits that mark repeated keys in ``latest_points``; a power of two.
+_KEY_WORDS = 1 << 19
+
 
 def service_logs(metrics: DataFrame, service: str | None = None, start=None, end=None) -> DataFrame:
     """Fact rows under the older report column names.
@@ -197,13 +202,22 @@ def latest_points(metrics: DataFrame) -> DataFrame:
     The point key is (transaction_name, application_id, transaction_id,
     timestamp); of its copies the row with the latest ``ingestion_time``
     is kept, and among copies loaded at the same time the one that is
-    greatest column by column.  Few hours have copies.  They are found from
-    the key columns alone, and only their rows are aggregated.
+    greatest column by column.  Rows with a null in the key are all kept.
+
+    Few hours have copies.  A table of bits, one for each of 2**25 hash values
+    of the key at most, marks those that occur more than once.  It is small
+    enough for every task whatever the size of the fact table, so only marked
+    rows are shuffled and compared, by their true key.
     """
     key = [SERVICE, "application_id", "transaction_id", TS]
-    copied = metrics.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(*key)
+    repeated = metrics.groupBy(F.xxhash64(*key).alias("_hash")).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    word, bit = F.expr(f"shiftright(_hash, 6) & {_KEY_WORDS - 1}"), F.expr("int(_hash & 63)")
+    marks = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, int(_hash & 63))")).alias("_bits"))
+    marked = metrics.withColumn("_hash", F.xxhash64(*key)).withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    whole_key = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+    copied = whole_key & (F.getbit(F.coalesce("_bits", F.lit(0).cast("long")), bit) == 1)
     rest = [c for c in metrics.columns if c not in key and c != "ingestion_time"]
     newest = F.max(F.struct(F.col("ingestion_time"), *[F.col(c) for c in rest])).alias("_row")
-    kept = metrics.join(copied, key, "left_semi").groupBy(*key).agg(newest)
+    kept = marked.where(copied).groupBy(*key).agg(newest)
     kept = kept.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in metrics.columns])
-    return metrics.join(copied, key, "left_anti").select(*metrics.columns).union(kept)
+    return marked.where(~copied).select(*metrics.columns).union(kept)
