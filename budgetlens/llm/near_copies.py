@@ -125,13 +125,14 @@ def aligned_share(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
 
 
 def _align(size: int, similarity: float):
-    """Whether two texts are near-copies and, where ``divide`` is set, the shingles that only one of them has."""
+    """Whether two texts are near-copies, the number of shingles in text a and, where ``divide`` is set, those that only one of the texts has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near, apart, divide = [], [], batch.column("divide").to_pylist()
+            near, sizes, apart, divide = [], [], [], batch.column("divide").to_pylist()
             for i, j, data, offsets in text_slices(batch.column("text_a")):
                 a, a_from, _ = _shingles(data, offsets, size)
+                sizes.append(np.diff(a_from))
                 for k, end, data, offsets in text_slices(batch.column("text_b").slice(i, j - i)):
                     b, b_from, _ = _shingles(data, offsets, size)
                     for d in range(k, end):
@@ -139,7 +140,8 @@ def _align(size: int, similarity: float):
                         near.append(aligned_share(one, other, similarity) >= similarity)
                         apart.append(np.setxor1d(one, other, assume_unique=True).view(np.int64) if divide[i + d] else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(near, pa.bool_()), pa.array(apart, pa.list_(pa.int64()))], ["a", "b", "near", "apart"])
+                [batch.column("a"), batch.column("b"), pa.array(near, pa.bool_()), pa.array(np.concatenate(sizes or [[]]), pa.int64()),
+                 pa.array(apart, pa.list_(pa.int64()))], ["a", "b", "near", "shingles", "apart"])
     return run
 
 
@@ -155,6 +157,31 @@ def _sketch_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             [pa.array(np.repeat(batch.column("a").to_numpy(), _DIFFERENCE_SKETCHES)), pa.array(np.concatenate(sketches or [shingles]).view(np.int64))], ["a", "sketch"])
 
 
+def _distinguished(compared: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Groups of texts that differ from a central one in the same shingles, without texts that can't be near-copies of another class.
+
+    Near-copies differ in no more than a fixed share of their sizes.  What
+    a text differs in from the central one beyond that share of its size
+    is its distance.  The distances of two near-copies add up to no more
+    than twice the differences that they have in common.
+    """
+    class_of = lambda c: classes.select(F.col("node").alias(c), F.col("class").alias(f"class_{c}"))
+    distance = F.size("apart") - F.col("shingles") * ((1 - similarity) / (1 + similarity)) - 1e-6
+    divided = compared.where("size(apart) > 0").join(class_of("a"), "a").join(class_of("b"), "b").withColumn("distance", distance)
+    divided = written(divided.select("a", "b", "class_a", (F.col("class_a") != F.col("class_b")).alias("outside"), "distance", "apart"), "differences")
+    # written, so that its true size decides how it is joined
+    around = written(divided.groupBy("b").agg(
+        F.count(F.lit(1)).alias("texts"), F.min("distance").alias("least"), F.min(F.when(F.col("outside"), F.col("distance"))).alias("least_outside")), "central-distances")
+    each = divided.select("a", "b", "class_a", F.explode("apart").alias("shingle"))
+    common = each.groupBy("b", "shingle").agg(F.min("class_a").alias("low"), F.max("class_a").alias("high"), F.count(F.lit(1)).alias("n"))
+    common = common.where("n > 1").join(around, "b").select("b", "shingle", F.expr("low < high").alias("across"), F.expr("2 * n > texts").alias("usual"))
+    shared = each.join(common, ["b", "shingle"]).groupBy("a", "b").agg(
+        F.count_if("across").alias("shared"), F.collect_list(F.when(F.col("usual"), F.col("shingle"))).alias("usual"))
+    reach = divided.join(around, "b").select("a", "b", "apart", (F.col("distance") + F.when(F.col("outside"), F.col("least")).otherwise(F.col("least_outside"))).alias("distances"))
+    own = shared.join(reach, ["a", "b"]).where("2 * shared >= distances").select("a", "b", F.array_except("apart", "usual").alias("own"))
+    return own.where("size(own) > 0").mapInArrow(_sketch_differences, "a long, sketch long")
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int = 20, length: int = 5) -> DataFrame:
     """The class of near-copies of every document: columns doc_id and class_id, the smallest doc_id of the class.
 
@@ -201,7 +228,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
         text_of = lambda c: paired.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
         both = written(pairs.select("a", "b", "divide"), "candidates").join(text_of("a"), "a").join(text_of("b"), "b")
         both = both.select("a", "b", "divide", "text_a", "text_b")
-        return written(both.mapInArrow(_align(size, similarity), "a long, b long, near boolean, apart array<long>"), "aligned")
+        return written(both.mapInArrow(_align(size, similarity), "a long, b long, near boolean, shingles long, apart array<long>"), "aligned")
 
     def linked(pairs: DataFrame) -> DataFrame:
         return aligned(pairs.withColumn("divide", F.lit(False))).where("near")
@@ -227,15 +254,6 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
         return members.join(members.groupBy("a").agg(F.sum("n").alias("reach")), "a")
 
     paired_sketches = distinct.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    def distinguished(compared: DataFrame) -> DataFrame:
-        """Groups of texts that differ from a central one in the same shingles, leaving out those that most texts around it differ in."""
-        divided = compared.where("size(apart) > 0").select("a", "b", "apart")
-        sizes = divided.groupBy("b").agg(F.count(F.lit(1)).alias("texts"))
-        usual = divided.select("b", F.explode("apart").alias("shingle")).groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("n"))
-        usual = written(usual.join(sizes, "b").where("2 * n > texts").groupBy("b").agg(F.collect_list("shingle").alias("usual")), "usual-differences")
-        own = divided.join(usual, "b", "left").select("a", "b", F.array_except("apart", F.coalesce("usual", F.array().cast("array<long>"))).alias("own"))
-        return own.where("size(own) > 0").mapInArrow(_sketch_differences, "a long, sketch long")
-
     members = undecided(paired_sketches.select(F.col("doc_id").alias("a"), F.explode("sketches").alias("sketch")).distinct())
     while not members.isEmpty():
         small, large = members.where(F.col("n") <= _SMALL_GROUP), members.where(F.col("n") > _SMALL_GROUP)
@@ -251,7 +269,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands:
         links = compared.where("near")
         if not links.isEmpty():
             classes = merged(classes, links)
-        members = undecided(distinguished(compared).distinct())
+        members = undecided(_distinguished(compared, classes, similarity).distinct())
     found = contents.join(classes, "node", "left").select("content", "check", F.coalesce("class", "node").alias("class"))
     found = written(found, "content-classes")
     return sketches.join(found, ["content", "check"], "left").select(

@@ -21,7 +21,7 @@ from budgetlens.llm.byte_pairs import BytePairs, with_token_ids
 from budgetlens.llm.language_model import fit_language_model, score_texts
 from budgetlens.llm.languages import fit_language_filters, keep_known_languages, with_language
 from budgetlens.llm.main_text import with_main_text
-from budgetlens.llm.near_copies import drop_near_copies, near_copies
+from budgetlens.llm.near_copies import _distinguished, drop_near_copies, near_copies
 from budgetlens.llm.neighbours import nearest_in_tile, nearest_neighbours
 from budgetlens.llm.personal_data import redact_personal_data, well_formed_spans, with_personal_data
 from budgetlens.llm.repeated_spans import remove_repeated_spans
@@ -111,6 +111,17 @@ def test_near_copies_find_pairs_within_a_large_group_of_similar_texts(spark):
     assert {r.doc_id: r.class_id for r in near_copies(docs).collect()} == dict(enumerate(classes))
 
 
+def test_near_copies_divide_only_texts_that_can_still_be_linked(spark):
+    # 60 variants near text 0, two far ones with common differences, and a far one like no other
+    differences = {a: [100 * a + k for k in range(10)] for a in range(1, 61)}
+    differences |= {61: [*range(40), 6100], 62: [*range(40), 6200], 63: [6300 + k for k in range(60)]}
+    compared = spark.createDataFrame([(a, 0, a <= 60, 100, d) for a, d in differences.items()], "a long, b long, near boolean, shingles long, apart array<long>")
+    classes = spark.createDataFrame([(a, a if a > 60 else 0) for a in range(64)], "node long, class long")
+    rows = [(r.a, r.sketch) for r in _distinguished(compared, classes, 0.8).collect()]
+    assert {a for a, _ in rows} == {61, 62}
+    assert {s for a, s in rows if a == 61} & {s for a, s in rows if a == 62}
+
+
 def test_near_copies_find_short_texts_with_a_word_more(spark):
     rows = []
     for i in range(1600):
